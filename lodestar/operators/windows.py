@@ -57,3 +57,75 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """One row per key: the first in ``order`` (break ties in ``order``)."""
     w = _ordered(keys, order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def prefix_sums(
+    df: DataFrame,
+    order_col: str,
+    value_cols: Sequence[str],
+    keys: Sequence[str] = (),
+    descending: bool = False,
+    buckets: int = 64,
+) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_col`` order, per ``keys``.
+
+    A running sum over a whole table would need one task to see every row.
+    Instead the order column is cut into ``buckets`` value ranges (bounds
+    from an approximate quantile sketch); per-range totals give each range
+    its starting offset through a window over the few range rows, and rows
+    are summed within their own ``(keys, range)`` partition. Rows with
+    equal ``order_col`` must be pre-aggregated by the caller (ties would
+    otherwise be split arbitrarily).
+    """
+    keys = list(keys)
+    sign = -1.0 if descending else 1.0
+    work = df.withColumn("__o", F.col(order_col).cast("double") * F.lit(sign))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(b for b in work.approxQuantile("__o", probs, 0.001) if b is not None)) if buckets > 1 else []
+    bucket = F.lit(0)
+    for i, b in enumerate(bounds):
+        bucket = F.when(F.col("__o") > F.lit(b), F.lit(i + 1)).otherwise(bucket)
+    work = work.withColumn("__b", bucket)
+    totals = work.groupBy(*keys, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
+    kw = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    offsets = totals.select(
+        *keys,
+        "__b",
+        *[
+            F.coalesce(
+                F.sum(f"__t_{c}").over(kw.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias(f"__off_{c}")
+            for c in value_cols
+        ],
+    )
+    joined = work.join(offsets, keys + ["__b"])
+    w = Window.partitionBy(*keys, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c in value_cols:
+        joined = joined.withColumn(f"cum_{c}", F.col(f"__off_{c}") + F.sum(c).over(w))
+    return joined.drop("__o", "__b", *[f"__off_{c}" for c in value_cols])
+
+
+def bucketed_row_number(
+    df: DataFrame, keys: Sequence[str], order_col: str, lo: float, hi: float, buckets: int = 256, name: str = "pos"
+) -> DataFrame:
+    """Row number (from 0) within ``keys`` by ``order_col``, which lies in ``[lo, hi)``.
+
+    Meant for an order column that is spread evenly over a known range,
+    such as a hash: equal-width ranges of it split each key group into
+    ``buckets`` partitions, so even a group holding most rows is numbered
+    by many tasks. Ties in ``order_col`` must be broken by the caller.
+    """
+    keys = list(keys)
+    width = (hi - lo) / buckets
+    work = df.withColumn("__b", F.least(F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int"))
+    totals = work.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    kw = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    offsets = totals.select(
+        *keys, "__b", F.coalesce(F.sum("__n").over(kw.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
+    )
+    w = Window.partitionBy(*keys, "__b").orderBy(order_col)
+    return (
+        work.join(offsets, keys + ["__b"])
+        .withColumn(name, F.col("__off") + F.row_number().over(w) - 1)
+        .drop("__b", "__off")
+    )
