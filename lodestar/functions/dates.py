@@ -68,4 +68,4 @@ def standardize_dates(text: Column) -> tuple[Column, Column]:
 
 def month_of_text_date(text: Column, fmt: str = "MM/dd/yyyy") -> Column:
     """Calendar month of a date written in ``fmt``; NULL when unreadable."""
-    return F.month(F.try_to_date(text, F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(text, fmt))
+    return F.month(F.try_to_date(text, fmt))
