@@ -16,6 +16,7 @@ from lodestar.functions.dates import expand_day_ranges
 from lodestar.sources.sinks import replace_table
 from lodestar.sources.tables import read_table
 from lodestar.session import work_path
+from lodestar.streaming.trip_reports import TripOutputs, run_trip_reports
 
 
 def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +135,40 @@ def load_legacy_trip_table(spark: SparkSession, root: str, warehouse: str | None
 
 
 LOAD_LEGACY_TRIP_TABLE_SQL = "SELECT * FROM legacy_rides"
+
+
+def stream_trip_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """For each archive announced in the storage notices, load its trips and publish its reports.
+
+    The notices are read as a stream; the trip sources are the two layout
+    tables. Outputs (typed trips, reports, CSV files, skipped keys) and the
+    stream checkpoint live under ``output``.
+    """
+    base = output or work_path(spark, "trip_reports", root)
+    out = TripOutputs(trips=f"{base}/trips", reports=f"{base}/reports", csv=f"{base}/csv", skipped=f"{base}/skipped")
+    sources = [read_table(spark, root, "rides"), read_table(spark, root, "legacy_rides")]
+    return run_trip_reports(spark, root, "bucket_notices.parquet", sources, out, f"{base}/checkpoint")
+
+
+STREAM_TRIP_REPORTS_SQL = """
+WITH b AS (SELECT body FROM bucket_notices WHERE body <> '' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+keys AS (
+  SELECT DISTINCT url_decode(replace(json_extract_string(r, '$.s3.object.key'), '+', ' ')) AS k
+  FROM (SELECT unnest(CAST(json_extract(body, '$.Records') AS JSON[])) AS r FROM b WHERE json_type(body, '$.Records') = 'ARRAY')
+  UNION SELECT json_extract_string(body, '$.name') FROM b
+  WHERE json_type(body, '$.Records') IS NULL AND json_extract_string(body, '$.timeCreated') IS NOT NULL),
+t AS (
+  SELECT archive_key, started_at AS s, ended_at AS e, CAST(NULL AS BIGINT) AS gender, 'v13' AS layout FROM rides WHERE archive_key IN (SELECT k FROM keys)
+  UNION ALL
+  SELECT archive_key, starttime, stoptime, gender, 'v15' FROM legacy_rides WHERE archive_key IN (SELECT k FROM keys)),
+m AS (SELECT archive_key, strftime(min(s) AT TIME ZONE 'UTC', '%Y%m') AS report_month FROM t GROUP BY 1),
+r AS (
+  SELECT archive_key, 'rep1' AS report, CAST(s AT TIME ZONE 'UTC' AS DATE) AS day, CAST(NULL AS BIGINT) AS gender, CAST(count(*) AS DOUBLE) AS value
+  FROM t GROUP BY 1, 3
+  UNION ALL
+  SELECT archive_key, 'rep2', CAST(s AT TIME ZONE 'UTC' AS DATE), NULL,
+         CAST(round_even(avg(floor(epoch(e) / 60) - floor(epoch(s) / 60)), 0) AS DOUBLE) FROM t GROUP BY 1, 3
+  UNION ALL
+  SELECT archive_key, 'rep3', NULL, gender, CAST(count(*) AS DOUBLE) FROM t WHERE layout = 'v15' GROUP BY 1, 4)
+SELECT r.archive_key, report, report_month, day, gender, value FROM r JOIN m USING (archive_key)
+"""
