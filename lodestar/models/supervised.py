@@ -133,16 +133,19 @@ def stable_seed(*parts) -> int:
 
 
 def epsilon_svr(
-    df: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-3, epochs: int = 300, rate: float = 0.1
+    data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 50
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray, float, float]:
-    """Linear epsilon-insensitive regression with an L2 penalty, fitted by full-batch Adam steps.
-
-    Features and label are standardised first; each epoch's subgradient
-    of mean(max(0, |y - w.x - b| - epsilon)) + reg |w|^2 is one aggregation
-    over the cached rows. Returns weights and intercept on the original
-    scale plus the scaling used.
+    """Linear epsilon-insensitive regression with an L2 penalty, by iteratively reweighted least squares.
+
+    Features and label are standardised with the rows' means and
+    population deviations. Each iteration weights rows outside the
+    epsilon tube by 1 / |residual| (rows inside get a small weight) and
+    solves the weighted ridge problem; the weighted Gram matrix is one
+    aggregation of (d + 1)(d + 2) / 2 + d + 1 sums, so an iteration is a
+    single pass that never moves rows. Returns weights and intercept on the
+    standardised scale with the scaling used.
     """
-    stats = df.agg(
+    stats = data.agg(
         *[F.avg(c).alias(f"m_{c}") for c in features],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in features],
         F.avg(label).alias("my"),
@@ -151,26 +154,28 @@ def epsilon_svr(
     mu = np.array([stats[f"m_{c}"] for c in features])
     sd = np.array([stats[f"s_{c}"] or 1.0 for c in features])
     my, sy = stats["my"], stats["sy"] or 1.0
-    z = [((F.col(c) - F.lit(float(mu[i]))) / F.lit(float(sd[i]))).alias(f"z{i}") for i, c in enumerate(features)]
-    data = df.select(*z, ((F.col(label) - F.lit(my)) / F.lit(sy)).alias("y")).cache()
-    n = data.count()
     d = len(features)
-    w = np.zeros(d)
-    b = 0.0
-    m1 = np.zeros(d + 1)
-    m2 = np.zeros(d + 1)
-    for t in range(1, epochs + 1):
-        r = F.col("y") - F.lit(b)
-        for i in range(d):
-            r = r - F.col(f"z{i}") * F.lit(float(w[i]))
-        sign = F.when(r > epsilon, F.lit(-1.0)).when(r < -epsilon, F.lit(1.0)).otherwise(F.lit(0.0))
-        row = data.agg(*[F.sum(sign * F.col(f"z{i}")).alias(f"g{i}") for i in range(d)], F.sum(sign).alias("gb")).first()
-        g = np.array([row[f"g{i}"] for i in range(d)] + [row["gb"]]) / n
-        g[:d] += 2 * reg * w
-        m1 = 0.9 * m1 + 0.1 * g
-        m2 = 0.999 * m2 + 0.001 * g * g
-        step = rate * (m1 / (1 - 0.9**t)) / (np.sqrt(m2 / (1 - 0.999**t)) + 1e-8)
-        w = w - step[:d]
-        b = b - step[d]
-    data.unpersist()
-    return w, b, mu, sd, my, sy
+    cols = [F.lit(1.0)] + [((F.col(c) - F.lit(float(mu[i]))) / F.lit(float(sd[i]))) for i, c in enumerate(features)]
+    z = data.select(*[c.alias(f"z{i}") for i, c in enumerate(cols)], ((F.col(label) - F.lit(my)) / F.lit(sy)).alias("y")).cache()
+    beta = np.zeros(d + 1)
+    for it in range(iterations):
+        r = F.col("y")
+        for i in range(d + 1):
+            r = r - F.col(f"z{i}") * F.lit(float(beta[i]))
+        wt = F.lit(1.0) if it == 0 else F.when(F.abs(r) > epsilon, F.lit(1.0) / F.greatest(F.abs(r), F.lit(1e-6))).otherwise(F.lit(1e-3))
+        exprs = [F.sum(wt * F.col(f"z{i}") * F.col("y")).alias(f"b{i}") for i in range(d + 1)]
+        exprs += [F.sum(wt * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"a{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
+        row = z.agg(*exprs).first()
+        a = np.zeros((d + 1, d + 1))
+        for i in range(d + 1):
+            for j in range(i, d + 1):
+                a[i, j] = a[j, i] = row[f"a{i}_{j}"]
+        penalty = reg * np.eye(d + 1)
+        penalty[0, 0] = 0.0
+        new = np.linalg.solve(a + penalty, np.array([row[f"b{i}"] for i in range(d + 1)]))
+        done = np.max(np.abs(new - beta)) < 1e-9
+        beta = new
+        if done:
+            break
+    z.unpersist()
+    return beta[1:], float(beta[0]), mu, sd, my, sy
