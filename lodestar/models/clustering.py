@@ -109,3 +109,113 @@ def cluster_agreement(df: DataFrame, truth: str, cluster: str, max_clusters: int
     v = 0.0 if homogeneity + completeness == 0 else 2 * homogeneity * completeness / (homogeneity + completeness)
     schema = T.StructType([T.StructField(n, T.DoubleType()) for n in ("ari", "ami", "homogeneity", "completeness", "v_measure")])
     return df.sparkSession.createDataFrame([(float(ari), float(ami), float(homogeneity), float(completeness), float(v))], schema)
+
+
+def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples: int, max_rounds: int = 200) -> DataFrame:
+    """Density clusters (Ester et al., 1996) with core, border and noise points.
+
+    Neighbourhoods come from a grid equi-join with cells of width ``eps``;
+    a point is core when at least ``min_samples`` points, itself included,
+    lie within ``eps``. Clusters are connected components of cores linked
+    within ``eps``, found by repeatedly taking the smallest label among
+    core neighbours (each round one join and one aggregation, checkpointed);
+    a cluster's id is its smallest core key. A non-core point within
+    ``eps`` of a core is a border point with the smallest adjacent cluster
+    id; the rest are noise with cluster -1.
+    """
+    from lodestar.models.neighbors import eps_pairs
+    from lodestar.session import cut_lineage
+
+    pairs = cut_lineage(eps_pairs(points, key, dims, eps))
+    q, r = f"q_{key}", f"r_{key}"
+    counts = pairs.groupBy(q).agg(F.count(F.lit(1)).alias("n"))
+    cores = counts.filter(F.col("n") >= min_samples).select(F.col(q).alias("id"))
+    core_edges = (
+        pairs.join(cores.withColumnRenamed("id", q), q, "left_semi")
+        .join(cores.withColumnRenamed("id", r), r, "left_semi")
+        .filter(F.col(q) != F.col(r))
+    )
+    labels = cut_lineage(cores.select("id", F.col("id").alias("label")))
+    for _ in range(max_rounds):
+        best = (
+            core_edges.join(labels.select(F.col("id").alias(r), F.col("label").alias("__nl")), r)
+            .groupBy(F.col(q).alias("id"))
+            .agg(F.min("__nl").alias("__m"))
+        )
+        new = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("__m", "label")).alias("label"))
+        new = cut_lineage(new)
+        changed = new.join(labels.withColumnRenamed("label", "__old"), "id").filter(F.col("label") != F.col("__old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("cluster labels did not converge")
+    border = (
+        pairs.join(cores.withColumnRenamed("id", q), q, "left_anti")
+        .join(labels.select(F.col("id").alias(r), "label"), r)
+        .groupBy(F.col(q).alias("id"))
+        .agg(F.min("label").alias("border_label"))
+    )
+    out = points.select(F.col(key).alias("id")).join(labels, "id", "left").join(border, "id", "left")
+    return out.select(
+        F.col("id").alias(key),
+        F.coalesce("label", "border_label", F.lit(-1)).cast("long").alias("cluster"),
+        F.when(F.col("label").isNotNull(), "core").when(F.col("border_label").isNotNull(), "border").otherwise("noise").alias("kind"),
+    )
+
+
+def silhouette(points: DataFrame, key: str, dims: list[str], cluster: str, per_cluster: int = 256, max_refs: int = 200000) -> DataFrame:
+    """Mean silhouette with Euclidean (not squared) distances; singletons score 0.
+
+    Every point is scored. Mean distances to each cluster are taken over a
+    fixed-size reference sample of that cluster (the ``per_cluster`` rows
+    with the smallest key hash; all rows of smaller clusters, which makes
+    those exact). The references, at most ``max_refs`` rows by check, are
+    broadcast and each partition scores its points in NumPy batches.
+    """
+    import pandas as pd
+
+    from lodestar.operators.windows import bucketed_row_number
+
+    pts = points.select(F.col(key), F.col(cluster).alias("__c"), *dims)
+    sizes = {r["__c"]: r["n"] for r in pts.groupBy("__c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    hashed = pts.withColumn("__u", F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)).cast("double") / float(1 << 40))
+    refs = bucketed_row_number(hashed, ["__c"], "__u", 0.0, 1.0, buckets=16).filter(F.col("pos") < per_cluster)
+    n_refs = refs.count()
+    if n_refs > max_refs:
+        raise ValueError(f"{n_refs} reference rows exceed the broadcast limit {max_refs}")
+    ref = refs.select(key, "__c", *dims).toPandas()
+    labels = sorted(sizes)
+    lab_index = {c: i for i, c in enumerate(labels)}
+    ref_x = ref[dims].to_numpy(dtype=np.float64)
+    ref_c = np.array([lab_index[c] for c in ref["__c"]])
+    ref_id = ref[key].to_numpy()
+    size_arr = np.array([sizes[c] for c in labels], dtype=np.float64)
+    bc = points.sparkSession.sparkContext.broadcast((ref_x, ref_c, ref_id, size_arr, lab_index))
+
+    def score(batches):
+        rx, rc, rid, size, index = bc.value
+        k = len(size)
+        onehot = np.zeros((len(rc), k))
+        onehot[np.arange(len(rc)), rc] = 1.0
+        counts = onehot.sum(axis=0)
+        for pdf in batches:
+            out = np.zeros(len(pdf))
+            for start in range(0, len(pdf), 512):
+                part = pdf.iloc[start : start + 512]
+                x = part[dims].to_numpy(dtype=np.float64)
+                own = np.array([index[c] for c in part["__c"]])
+                d = np.sqrt(((x[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
+                sums = d @ onehot
+                is_ref = (part[key].to_numpy()[:, None] == rid[None, :]).any(axis=1)
+                own_count = counts[own] - is_ref
+                a = np.where(own_count > 0, sums[np.arange(len(own)), own] / np.maximum(own_count, 1), 0.0)
+                means = sums / np.maximum(counts, 1)
+                means[np.arange(len(own)), own] = np.inf
+                b = means.min(axis=1) if k > 1 else np.zeros(len(own))
+                s = np.where((size[own] > 1) & np.isfinite(b), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
+                out[start : start + 512] = s
+            yield pd.DataFrame({"s": out})
+
+    scored = pts.mapInPandas(score, "s double")
+    return scored.agg(F.avg("s").alias("silhouette"))
