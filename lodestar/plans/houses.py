@@ -397,3 +397,61 @@ def cluster_agreement(spark: SparkSession, root: str) -> DataFrame:
     h = _houses(spark, root, ["neighborhood", "zipcode"]).filter(F.col("neighborhood").isNotNull() & F.col("zipcode").isNotNull())
     return _agree(h, "neighborhood", "zipcode")
 
+
+
+PREPARED_NUMERIC = ["bathrooms", "bedrooms", "finishedsqft", "totalrooms", "yearbuilt"]
+
+
+def prepare_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training and test listings in one numeric layout, fitted on training rows only.
+
+    Training rows are house_id % 10 < 7. Numeric columns get a missing flag
+    ``ind_<col>``, are filled with the training median and z-scored with the
+    training mean and population deviation of the filled values; use codes
+    (NULL as 'other') become one flag per training level, so levels seen
+    only in the test rows give all-zero flags. Output is long: one row per
+    (house, feature).
+    """
+    h = _houses(spark, root, ["house_id", "usecode"] + PREPARED_NUMERIC)
+    h = h.withColumn("split", F.when(F.col("house_id") % 10 < 7, "train").otherwise("test"))
+    h = h.withColumn("usecode", F.coalesce(F.col("usecode"), F.lit("other")))
+    train = h.filter(F.col("split") == "train")
+    medians = imp.column_statistics(train, PREPARED_NUMERIC, "median")
+    filled = {c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in PREPARED_NUMERIC}
+    flags = {f"ind_{c}": F.col(c).isNull().cast("double") for c in PREPARED_NUMERIC}
+    h = h.withColumns(flags).withColumns(filled)
+    scale = fe.fit_standardizer(h.filter(F.col("split") == "train"), PREPARED_NUMERIC, ddof=0)
+    z = {c: (F.col(c) - F.lit(scale[c][0])) / F.lit(scale[c][1]) if scale[c][1] else F.lit(None).cast("double") for c in PREPARED_NUMERIC}
+    h = h.withColumns(z)
+    levels = fe.fit_vocabulary(train, "usecode")
+    items = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in PREPARED_NUMERIC]
+    items += [F.struct(F.lit(f"ind_{c}").alias("feature"), F.col(f"ind_{c}").alias("value")) for c in PREPARED_NUMERIC]
+    items += [
+        F.struct(F.lit(f"usecode_{lv}").alias("feature"), (F.col("usecode") == F.lit(lv)).cast("double").alias("value")) for lv in levels
+    ]
+    return h.select("house_id", "split", F.explode(F.array(*items)).alias("f")).select("house_id", "split", "f.feature", "f.value")
+
+
+def _prepare_features_sql() -> str:
+    num = PREPARED_NUMERIC
+    med = ", ".join(f"quantile_cont({c}, 0.5) AS med_{c}" for c in num)
+    filled = ", ".join(f"coalesce(h.{c}, m.med_{c}) AS {c}, CAST(h.{c} IS NULL AS DOUBLE) AS ind_{c}" for c in num)
+    stats = ", ".join(f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in num)
+    parts = [f"SELECT house_id, split, '{c}' AS feature, ({c} - mu_{c}) / sd_{c} AS value FROM f, s" for c in num]
+    parts += [f"SELECT house_id, split, 'ind_{c}', ind_{c} FROM f" for c in num]
+    parts.append(
+        "SELECT f.house_id, f.split, 'usecode_' || l.usecode, CAST(f.usecode = l.usecode AS DOUBLE) FROM f CROSS JOIN "
+        "(SELECT DISTINCT usecode FROM f WHERE split = 'train') l"
+    )
+    return (
+        "WITH h AS (SELECT house_id, coalesce(usecode, 'other') AS usecode, "
+        + ", ".join(num)
+        + ", CASE WHEN house_id % 10 < 7 THEN 'train' ELSE 'test' END AS split FROM houses), "
+        + f"m AS (SELECT {med} FROM h WHERE split = 'train'), "
+        + f"f AS (SELECT h.house_id, h.split, h.usecode, {filled} FROM h, m), "
+        + f"s AS (SELECT {stats} FROM f WHERE split = 'train') "
+        + "\nUNION ALL\n".join(parts)
+    )
+
+
+PREPARE_FEATURES_SQL = _prepare_features_sql()
