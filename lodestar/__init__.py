@@ -1,0 +1,11 @@
+"""lodestar: analytics jobs written as Spark DataFrame, SQL, MLlib and Structured Streaming plans.
+
+Functions shipped to Python workers (``mapInPandas``, ``applyInPandas``)
+are pickled by value, so executors do not need this package installed.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -159,7 +159,7 @@ def ridge_standardized(m: Moments, alpha: float) -> tuple[float, np.ndarray]:
     return m.y_mean, w
 
 
-def lasso_path(m: Moments, n_alphas: int = 100, ratio: float = 1e-3, tol: float = 1e-12, max_iter: int = 100000):
+def lasso_path(m: Moments, n_alphas: int = 100, ratio: float = 1e-3, tol: float = 1e-13, max_iter: int = 200000):
     """Lasso coefficients (objective ||yc - Zw||^2 / 2n + alpha |w|_1) over a log-spaced path.
 
     Coordinate descent on the standardised Gram matrix, warm-started
@@ -172,19 +172,26 @@ def lasso_path(m: Moments, n_alphas: int = 100, ratio: float = 1e-3, tol: float
     c = zy / n
     alpha_max = float(np.max(np.abs(c)))
     alphas = np.logspace(math.log10(alpha_max), math.log10(alpha_max * ratio), n_alphas)
-    w = np.zeros(len(c))
+    d = len(c)
+    w = [0.0] * d
+    rows = [list(map(float, a[j])) for j in range(d)]
+    diag = [float(a[j, j]) for j in range(d)]
+    cc = [float(x) for x in c]
     out = []
     for alpha in alphas:
+        alpha = float(alpha)
         for _ in range(max_iter):
             biggest = 0.0
-            for j in range(len(c)):
-                rho = c[j] - a[j] @ w + a[j, j] * w[j]
-                new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / a[j, j]
-                biggest = max(biggest, abs(new - w[j]))
+            for j in range(d):
+                rj = rows[j]
+                rho = cc[j] - sum(rj[i] * w[i] for i in range(d)) + diag[j] * w[j]
+                new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / diag[j]
+                change = abs(new - w[j])
+                biggest = change if change > biggest else biggest
                 w[j] = new
-            if biggest < tol:
+            if biggest <= tol * max(1.0, max(abs(x) for x in w)):
                 break
-        out.append((float(alpha), w.copy()))
+        out.append((alpha, np.array(w)))
     return out
 
 

@@ -45,8 +45,8 @@ def logistic_pipeline(features: Sequence[str], label: str, c: float, n_train: in
         regParam=reg,
         elasticNetParam=1.0 if penalty == "l1" else 0.0,
         standardization=False,
-        maxIter=200,
-        tol=1e-9,
+        maxIter=100,
+        tol=1e-7,
     )
     return Pipeline(stages=[assemble(features, "raw"), StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True), lr])
 
@@ -104,7 +104,7 @@ def rff_map(cols: Sequence[Column], w: np.ndarray, b: np.ndarray) -> Column:
 
 
 def linear_svc(label: str, reg: float = 0.01) -> LinearSVC:
-    return LinearSVC(featuresCol="features", labelCol=label, regParam=reg, maxIter=200, standardization=False)
+    return LinearSVC(featuresCol="features", labelCol=label, regParam=reg, maxIter=60, tol=1e-5, standardization=False)
 
 
 def bootstrap_weight(key: Column, replicate: int, seed: int = 11) -> Column:
@@ -133,7 +133,7 @@ def stable_seed(*parts) -> int:
 
 
 def epsilon_svr(
-    data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 50
+    data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 30
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray, float, float]:
     """Linear epsilon-insensitive regression with an L2 penalty, by iteratively reweighted least squares.
 
@@ -173,7 +173,7 @@ def epsilon_svr(
         penalty = reg * np.eye(d + 1)
         penalty[0, 0] = 0.0
         new = np.linalg.solve(a + penalty, np.array([row[f"b{i}"] for i in range(d + 1)]))
-        done = np.max(np.abs(new - beta)) < 1e-9
+        done = np.max(np.abs(new - beta)) < 1e-7
         beta = new
         if done:
             break

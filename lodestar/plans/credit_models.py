@@ -12,6 +12,7 @@ import json
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,7 @@ def default_boosted_trees(spark: SparkSession, root: str, rounds: int = 10) -> D
     return _scored(model, test, threshold_ge=False)
 
 
-def default_svm(spark: SparkSession, root: str, components: int = 200, gamma: float = 0.05, reg: float = 1e-3) -> DataFrame:
+def default_svm(spark: SparkSession, root: str, components: int = 64, gamma: float = 0.05, reg: float = 1e-3) -> DataFrame:
     """Hinge-loss classifier on an approximate RBF kernel map (random Fourier features).
 
     Features are standardised with training statistics, mapped to
@@ -109,7 +110,9 @@ def default_svm(spark: SparkSession, root: str, components: int = 200, gamma: fl
     z = [(F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in FEATURES]
     w, b = sv.rff_weights(len(FEATURES), components, gamma, seed=17)
     mapped = array_to_vector(sv.rff_map(z, w, b)).alias("features")
-    model = sv.linear_svc(LABEL, reg).fit(train.select(mapped, LABEL))
+    mapped_train = train.select(mapped, LABEL).cache()
+    model = sv.linear_svc(LABEL, reg).fit(mapped_train)
+    mapped_train.unpersist()
     scored = model.transform(test.select("id", mapped))
     margin = vector_to_array(F.col("rawPrediction"))[1]
     return scored.select("id", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
@@ -119,14 +122,18 @@ def _folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFr
     return stratified_folds(_accounts(spark, root), "id", LABEL, k, seed).cache()
 
 
+def _evaluator() -> BinaryClassificationEvaluator:
+    """Exact ROC AUC (no score binning), computed by MLlib's distributed sort over scores."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0)
+
+
 def _cv_aucs(data: DataFrame, c: float, penalty: str, k: int = 5) -> list[float]:
     out = []
     for fold in range(1, k + 1):
         train = data.filter(F.col("fold") != fold)
         test = data.filter(F.col("fold") == fold)
         model = sv.logistic_pipeline(FEATURES, LABEL, c, train.count(), penalty).fit(train)
-        scored = model.transform(test).select(F.col(LABEL).alias("label"), vector_to_array("probability")[1].alias("score"))
-        out.append(auc_of(scored, "label", "score"))
+        out.append(_evaluator().evaluate(model.transform(test)))
     return out
 
 

@@ -196,7 +196,7 @@ def isolation_outliers(spark: SparkSession, root: str, trees: int = 100, sample_
     return isolation_forest_scores(h, "house_id", OUTLIER_FEATURES, trees, sample_size)
 
 
-def novelty_scores(spark: SparkSession, root: str, nu: float = 0.05, gamma: float = 0.5, components: int = 200) -> DataFrame:
+def novelty_scores(spark: SparkSession, root: str, nu: float = 0.05, gamma: float = 0.5, components: int = 64) -> DataFrame:
     """One-class kernel novelty scores with about ``nu`` of the training listings negative.
 
     Approximation, declared: an RBF kernel exp(-gamma |x - y|^2) on
@@ -211,7 +211,7 @@ def novelty_scores(spark: SparkSession, root: str, nu: float = 0.05, gamma: floa
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in OUTLIER_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in OUTLIER_FEATURES]).first()
     z = [(F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in OUTLIER_FEATURES]
     w, b = sv.rff_weights(len(OUTLIER_FEATURES), components, gamma, seed=23)
-    mapped = h.select("house_id", (F.col("house_id") % 10 < 7).alias("is_train"), sv.rff_map(z, w, b).alias("phi"))
+    mapped = h.select("house_id", (F.col("house_id") % 10 < 7).alias("is_train"), sv.rff_map(z, w, b).alias("phi")).cache()
     mean_row = mapped.filter("is_train").select(*[F.avg(F.col("phi")[j]).alias(f"a{j}") for j in range(components)]).first()
     centre = [float(mean_row[f"a{j}"]) for j in range(components)]
     raw = F.lit(0.0)
