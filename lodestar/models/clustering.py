@@ -118,7 +118,8 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
     a point is core when at least ``min_samples`` points, itself included,
     lie within ``eps``. Clusters are connected components of cores linked
     within ``eps``, found by repeatedly taking the smallest label among
-    core neighbours (each round one join and one aggregation, checkpointed);
+    core neighbours with pointer jumping (labels adopt their label's label),
+    cached each round and checkpointed every fourth;
     a cluster's id is its smallest core key. A non-core point within
     ``eps`` of a core is a border point with the smallest adjacent cluster
     id; the rest are noise with cluster -1.
@@ -134,22 +135,29 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
         pairs.join(cores.withColumnRenamed("id", q), q, "left_semi")
         .join(cores.withColumnRenamed("id", r), r, "left_semi")
         .filter(F.col(q) != F.col(r))
+        .persist()
     )
     labels = cut_lineage(cores.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         best = (
             core_edges.join(labels.select(F.col("id").alias(r), F.col("label").alias("__nl")), r)
             .groupBy(F.col(q).alias("id"))
             .agg(F.min("__nl").alias("__m"))
         )
-        new = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("__m", "label")).alias("label"))
-        new = cut_lineage(new)
+        step = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("__m", "label")).alias("label"))
+        # Pointer jumping: also take the label currently held by one's label,
+        # which shortens long chains of cores geometrically.
+        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("__pl"))
+        new = step.join(parent, "label", "left").select("id", F.least("label", F.coalesce("__pl", "label")).alias("label"))
+        new = cut_lineage(new) if round_no % 4 == 0 else new.persist()
         changed = new.join(labels.withColumnRenamed("label", "__old"), "id").filter(F.col("label") != F.col("__old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
     else:
         raise RuntimeError("cluster labels did not converge")
+    core_edges.unpersist()
     border = (
         pairs.join(cores.withColumnRenamed("id", q), q, "left_anti")
         .join(labels.select(F.col("id").alias(r), "label"), r)
