@@ -106,3 +106,29 @@ def find_rule_violations(df: DataFrame, key: str, rules: Mapping[str, Column]) -
     """
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
     return df.select(F.col(key), F.explode(F.array_compact(flags)).alias("rule"))
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Comparisons, AND, OR, IN and inclusive ranges as one predicate (pushed to the scan)."""
+    return df.filter(predicate)
+
+
+def assign_where(df: DataFrame, cond: Column, col: str, value) -> DataFrame:
+    """Set ``col`` on matching rows; other rows keep their value (NULL when the column is new)."""
+    keep = F.col(col) if col in df.columns else F.lit(None)
+    return df.withColumn(col, F.when(cond, value if isinstance(value, Column) else F.lit(value)).otherwise(keep))
+
+
+def derive_metrics(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add arithmetic columns in one projection."""
+    return df.withColumns(dict(exprs))
+
+
+def roi(revenue: Column, cost: Column, places: int = 2) -> Column:
+    """(revenue / cost - 1) * 100 rounded half to even; NULL when cost is 0."""
+    return F.bround((F.try_divide(revenue, cost) - 1) * 100, places)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Multi-key sort with mixed directions, missing values last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() if a else F.col(k).desc_nulls_last() for k, a in zip(keys, ascending)])

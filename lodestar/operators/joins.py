@@ -77,3 +77,19 @@ def large_join_count(spark, n_left: int, n_right: int) -> DataFrame:
     matches = left.join(right, "id").agg(F.count(F.lit(1)).alias("matches"))
     return matches.select(F.lit(n_left).cast("long").alias("n_left"), F.lit(n_right).cast("long").alias("n_right"), "matches")
 
+
+
+def join_on_membership(items: DataFrame, groups: DataFrame, key: str, group: str, members: str) -> DataFrame:
+    """Give each item the first group (smallest ``group``) whose ``members`` array holds its key, or NULL.
+
+    The groups are exploded to (member, group) rows and reduced to one group
+    per member before the left join, so items never multiply.
+    """
+    owners = groups.select(F.col(group), F.explode(F.col(members)).alias(key)).groupBy(key).agg(F.min(group).alias(group))
+    return items.join(owners, key, "left")
+
+
+def concat_columns(left: DataFrame, right: DataFrame, key: str, how: str = "full", suffix: str = "_right") -> DataFrame:
+    """Place two tables side by side aligned on ``key``, suffixing repeated column names."""
+    renamed = right.select(*[F.col(c).alias(c if c == key or c not in left.columns else f"{c}{suffix}") for c in right.columns])
+    return left.join(renamed, key, how)
