@@ -137,8 +137,10 @@ def epsilon_svr(
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray, float, float]:
     """Linear epsilon-insensitive regression with an L2 penalty, by iteratively reweighted least squares.
 
-    Features and label are standardised with the rows' means and
-    population deviations. Each iteration weights rows outside the
+    Features are standardised with the rows' means and population
+    deviations; the label is centred on its median and scaled by its
+    interquartile range, so ``epsilon`` is measured in a unit that a few
+    extreme labels cannot inflate. Each iteration weights rows outside the
     epsilon tube by 1 / |residual| (rows inside get a small weight) and
     solves the weighted ridge problem; the weighted Gram matrix is one
     aggregation of (d + 1)(d + 2) / 2 + d + 1 sums, so an iteration is a
@@ -148,12 +150,11 @@ def epsilon_svr(
     stats = data.agg(
         *[F.avg(c).alias(f"m_{c}") for c in features],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in features],
-        F.avg(label).alias("my"),
-        F.stddev_pop(label).alias("sy"),
     ).first()
     mu = np.array([stats[f"m_{c}"] for c in features])
     sd = np.array([stats[f"s_{c}"] or 1.0 for c in features])
-    my, sy = stats["my"], stats["sy"] or 1.0
+    q1, my, q3 = data.approxQuantile(label, [0.25, 0.5, 0.75], 1e-4)
+    sy = (q3 - q1) or 1.0
     d = len(features)
     cols = [F.lit(1.0)] + [((F.col(c) - F.lit(float(mu[i]))) / F.lit(float(sd[i]))) for i, c in enumerate(features)]
     z = data.select(*[c.alias(f"z{i}") for i, c in enumerate(cols)], ((F.col(label) - F.lit(my)) / F.lit(sy)).alias("y")).cache()
