@@ -71,7 +71,7 @@ def test_novelty_share_negative(spark, medium):
 
 def test_svr_quality(spark, data_root):
     # The sf0.01 hold-out is small and dominated by a few extreme listings,
-    # so quality is judged on the larger tables.
+    # so quality is measured on the larger tables.
     root = os.path.join(data_root, "sf0.1")
     out = hl.house_svm_regressor(spark, root).toPandas()
     h = _houses(root).set_index("house_id").loc[out.house_id]

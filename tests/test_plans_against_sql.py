@@ -1,4 +1,4 @@
-"""Every plan that carries reference SQL (a ``<NAME>_SQL`` constant beside
+"""Every plan that carries check SQL (a ``<NAME>_SQL`` constant beside
 the function ``name``) must return the same rows as that SQL run by DuckDB,
 on the small tables and on the table copy with nulls and repeated keys."""
 
