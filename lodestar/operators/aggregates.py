@@ -60,10 +60,15 @@ def value_counts(df: DataFrame, col: str, dropna: bool = False, rank_name: str =
     src = df.select(col)
     if dropna:
         src = src.filter(F.col(col).isNotNull())
+    from lodestar.operators.windows import prefix_sums
+
     total = src.select(F.count(F.lit(1))).scalar()
-    counts = src.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return add_rank(counts, [F.col("n").desc(), F.col(col).asc_nulls_last()], rank_name).select(
-        rank_name, col, "n", (F.col("n") / total).alias("share")
+    counts = src.groupBy(col).agg(F.count(F.lit(1)).alias("n")).withColumn("__one", F.lit(1))
+    # Ranks come from bucketed running counts over (n desc, value), so even a
+    # high-cardinality column is ranked by many tasks, not one.
+    ranked = prefix_sums(counts, "n", ["__one"], descending=True, tiebreak=[F.col(col).asc_nulls_last()])
+    return ranked.select(
+        F.col("cum___one").cast("int").alias(rank_name), col, "n", (F.col("n") / total).alias("share")
     )
 
 

@@ -66,6 +66,7 @@ def prefix_sums(
     keys: Sequence[str] = (),
     descending: bool = False,
     buckets: int = 64,
+    tiebreak: Sequence[Column] = (),
 ) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ``order_col`` order, per ``keys``.
 
@@ -74,8 +75,8 @@ def prefix_sums(
     from an approximate quantile sketch); per-range totals give each range
     its starting offset through a window over the few range rows, and rows
     are summed within their own ``(keys, range)`` partition. Rows with
-    equal ``order_col`` must be pre-aggregated by the caller (ties would
-    otherwise be split arbitrarily).
+    equal ``order_col`` must be pre-aggregated by the caller or ordered by
+    ``tiebreak`` columns (ties would otherwise be split arbitrarily).
     """
     keys = list(keys)
     sign = -1.0 if descending else 1.0
@@ -99,7 +100,7 @@ def prefix_sums(
         ],
     )
     joined = work.join(offsets, keys + ["__b"])
-    w = Window.partitionBy(*keys, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys, "__b").orderBy("__o", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in value_cols:
         joined = joined.withColumn(f"cum_{c}", F.col(f"__off_{c}") + F.sum(c).over(w))
     return joined.drop("__o", "__b", *[f"__off_{c}" for c in value_cols])

@@ -71,10 +71,13 @@ def parse_messages(df: DataFrame, layout: TopicLayout, value: str = "value") ->
     return parsed.withColumns({**cols, "dt": dt, "val": val, "valid": F.coalesce(ok, F.lit(False))}).drop("__j")
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str, topic: str) -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str, file_glob: str, topic: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the message files matching ``file_glob`` in ``folder`` for one topic."""
-    schema = spark.read.parquet(folder).schema if file_glob == "*" else spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(folder)
     return stream.filter(F.col("topic") == topic)
 
 
@@ -86,7 +89,14 @@ def _typed_columns(layout: TopicLayout) -> list[str]:
 
 
 def run_topic_table(
-    spark: SparkSession, folder: str, file_glob: str, layout: TopicLayout, table: str, quarantine: str, checkpoints: str
+    spark: SparkSession,
+    folder: str,
+    file_glob: str,
+    layout: TopicLayout,
+    table: str,
+    quarantine: str,
+    checkpoints: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append a topic's valid messages to a Parquet table and set invalid ones aside.
 
@@ -96,7 +106,7 @@ def run_topic_table(
     never duplicates rows. Redeliveries and late messages are kept.
     Returns the table as read back.
     """
-    parsed = parse_messages(topic_stream(spark, folder, file_glob, layout.topic), layout)
+    parsed = parse_messages(topic_stream(spark, folder, file_glob, layout.topic, files_per_batch), layout)
     good = parsed.filter("valid").select(*_typed_columns(layout))
     bad = parsed.filter(~F.col("valid")).select("msg_offset", "kafka_ts", "value")
     q1 = (

@@ -114,3 +114,24 @@ def test_profile_matches_pandas(spark, small):
     assert list(got.column_name) == list(h.columns)
     assert list(got.non_null) == [int(h[c].notna().sum()) for c in h.columns]
     assert set(got.data_type) <= {"double", "string", "bigint"} and (got.rows == len(h)).all()
+
+
+def test_stream_over_many_batches_equals_batch(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodestar.streaming import messages as ms
+
+    landing = tmp_path / "landing"
+    msgs = spark.read.parquet(os.path.join(small, "stream_messages.parquet"))
+    for part in range(3):
+        msgs.filter(F.col("msg_offset") % 3 == part).coalesce(1).write.parquet(str(landing / f"batch{part}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(sorted(glob.glob(str(landing / "batch*" / "*.parquet")))):
+        os.link(f, flat / f"part{i}.parquet")
+    base = tmp_path / "out"
+    args = (spark, str(flat), "part*.parquet", ms.VALUE_FEED, str(base / "t"), str(base / "bad"), str(base / "ck"))
+    streamed = _rows(ms.run_topic_table(*args, files_per_batch=1))
+    again = _rows(ms.run_topic_table(*args, files_per_batch=1))
+    batch = _rows(ms.parse_messages(msgs.filter(F.col("topic") == "value_feed"), ms.VALUE_FEED).filter("valid").select("msg_offset", "uid", "dt", "val"))
+    assert streamed == again == batch
