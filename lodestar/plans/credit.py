@@ -54,6 +54,13 @@ def limit_profile_by_age(spark: SparkSession, root: str) -> DataFrame:
     return agg.group_profile(_accounts(spark, root, ["age", "limit_balance"]), "age", "limit_balance")
 
 
+LIMIT_PROFILE_BY_AGE_SQL = """
+SELECT age, quantile_disc(limit_balance, 0.5) AS med_val, avg(limit_balance) AS avg_val, min(limit_balance) AS min_val,
+       max(limit_balance) AS max_val, count(limit_balance) AS cnt_val
+FROM credit_accounts GROUP BY age
+"""
+
+
 def audit_nested_scores(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Count prediction elements as OK or ERROR by the fixed score rule; the label is not used."""
     e = _elements(spark, root)
