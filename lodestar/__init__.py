@@ -6,6 +6,10 @@ are pickled by value, so executors do not need this package installed.
 
 import sys
 
+__version__ = "0.1.0"
+# Bumped whenever stored outputs or stream checkpoints change layout.
+STORAGE_LAYOUT = 1
+
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

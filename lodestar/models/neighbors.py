@@ -41,14 +41,20 @@ def grid_size(df: DataFrame, dims: Sequence[str], per_cell: float) -> float:
 
 
 def _neighbour_pairs(queries: DataFrame, refs: DataFrame, grid: Sequence[str], size: float, radius: int) -> DataFrame:
-    """(query, reference) pairs whose cells differ by at most ``radius`` in every grid coordinate."""
+    """(query, reference) pairs whose cells differ by at most ``radius`` in every grid coordinate.
+
+    The join key is a 64-bit hash of the cell coordinates. A hash collision
+    can only add candidate pairs, whose true distances are computed anyway,
+    so results stay exact.
+    """
     qcells = _cell_ids([F.col(f"q_{g}") for g in grid], size)
-    q = queries.withColumn("__cell", F.array(*qcells))
-    offsets = [list(o) for o in itertools.product(range(-radius, radius + 1), repeat=len(grid))]
-    off = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]))
+    q = queries.withColumn("__cell", F.xxhash64(*qcells))
+    offsets = list(itertools.product(range(-radius, radius + 1), repeat=len(grid)))
+    off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets]))
     rcells = _cell_ids([F.col(f"r_{g}") for g in grid], size)
-    r = refs.withColumn("__own", F.array(*rcells)).withColumn("__off", off)
-    r = r.withColumn("__cell", F.transform(F.arrays_zip("__own", "__off"), lambda p: p["__own"] + p["__off"])).drop("__own", "__off")
+    r = refs.select("*", *[c.alias(f"__c{i}") for i, c in enumerate(rcells)], off.alias("__off"))
+    r = r.withColumn("__cell", F.xxhash64(*[F.col(f"__c{i}") + F.col(f"__off.o{i}") for i in range(len(grid))]))
+    r = r.drop("__off", *[f"__c{i}" for i in range(len(grid))])
     return q.join(r, "__cell").drop("__cell")
 
 

@@ -83,10 +83,13 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     The base is ``spark.checkpoint.dir`` (shared storage on a cluster), so
     executors and restarted drivers see the same files. ``parts`` (for
     example the input folder) are hashed into the name so that jobs over
-    different inputs never share output.
+    different inputs never share output, and the storage layout version is
+    part of the path so a changed layout never resumes an old checkpoint.
     """
     import hashlib
 
+    from lodestar import STORAGE_LAYOUT
+
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     suffix = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12] if parts else "default"
-    return f"{base.rstrip('/')}/lodestar/{job}/{suffix}"
+    return f"{base.rstrip('/')}/lodestar/v{STORAGE_LAYOUT}/{job}/{suffix}"
