@@ -7,11 +7,12 @@ duration counts the minute boundaries it crosses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import aggregates as agg
 from lodestar.operators.reshape import unify_trip_layouts as _unify
+from lodestar.operators.windows import keep_first
 from lodestar.functions.dates import expand_day_ranges
 from lodestar.sources.sinks import replace_table
 from lodestar.sources.tables import read_table
@@ -68,16 +69,13 @@ SELECT avg(n) AS mean_daily_count FROM (
 def dedup_rides(spark: SparkSession, root: str) -> DataFrame:
     """One row per ride id: the earliest start, then the smallest archive key.
 
-    Copies of a ride are promised identical, so the choice only matters if
-    that promise breaks. ``max_by``/``min_by`` over a struct is a hash
-    aggregate with map-side combining, so repeated rows collapse before the
-    shuffle; no sort of the whole table is needed.
+    Copies of a ride are promised identical, so the order only matters if
+    that promise breaks. Copies are rare, so combining them map-side would
+    save little; the rows are shuffled once by ride id and the first row of
+    each id is kept (a sorted window over tiny groups).
     """
     rides = read_table(spark, root, "rides")
-    cols = [c for c in rides.columns if c != "ride_id"]
-    order_key = F.struct(F.col("started_at"), F.col("archive_key"))
-    picked = rides.groupBy("ride_id").agg(F.min_by(F.struct(*cols), order_key).alias("r"))
-    return picked.select("ride_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    return keep_first(rides, ["ride_id"], [F.col("started_at"), F.col("archive_key")])
 
 
 DEDUP_RIDES_SQL = """
