@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.windows import prefix_sums
+from lodestar.session import cut_lineage
 
 
 def classification_report(df: DataFrame, label: str, score: str, threshold: float = 0.5) -> DataFrame:
@@ -50,38 +51,47 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def _curve_inputs(df: DataFrame, label: str, score: str):
+    """Per-score counts with inclusive running counts (descending score) and the class totals.
+
+    The running counts are written once as a reliable checkpoint (one row per
+    distinct score), and the totals, the area and the curve all read that
+    instead of re-running the running-sum plan as repeated subqueries.
+    """
+    counts = _score_counts(df, label, score)
+    cum = cut_lineage(prefix_sums(counts, "threshold", ["pos", "neg"], descending=True))
+    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    return cum, float(totals["P"] or 0), float(totals["N"] or 0)
+
+
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """TPR and FPR per distinct score (predict 1 when score >= it) and trapezoid AUC.
 
     Tied scores move together. Each point's trapezoid uses its own counts
     and the cumulative counts before it, so the area is one more sum.
     """
-    counts = _score_counts(df, label, score)
-    cum = prefix_sums(counts, "threshold", ["pos", "neg"], descending=True)
-    P = counts.select(F.sum("pos")).scalar()
-    N = counts.select(F.sum("neg")).scalar()
-    tpr = F.col("cum_pos") / P
-    fpr = F.col("cum_neg") / N
-    prev_tpr = (F.col("cum_pos") - F.col("pos")) / P
-    area = (F.col("neg") / N) * (tpr + prev_tpr) / 2
-    points = cum.select("threshold", fpr.alias("fpr"), tpr.alias("tpr"), area.alias("__a"))
-    auc = points.select(F.sum("__a")).scalar()
+    cum, P, N = _curve_inputs(df, label, score)
+    tpr = F.col("cum_pos") / F.lit(P)
+    fpr = F.col("cum_neg") / F.lit(N)
+    prev_tpr = (F.col("cum_pos") - F.col("pos")) / F.lit(P)
+    area = (F.col("neg") / F.lit(N)) * (tpr + prev_tpr) / 2
+    auc = cum.agg(F.sum(area)).first()[0]
+    points = cum.select("threshold", fpr.alias("fpr"), tpr.alias("tpr"))
     origin = df.sparkSession.range(1).select(
         F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return points.drop("__a").unionByName(origin).withColumn("auc", auc)
+    return points.unionByName(origin).withColumn("auc", F.lit(auc).cast("double"))
 
 
 def precision_recall_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """Precision and recall per distinct score and average precision sum((R_n - R_{n-1}) P_n)."""
-    counts = _score_counts(df, label, score)
-    cum = prefix_sums(counts, "threshold", ["pos", "neg"], descending=True)
-    P = counts.select(F.sum("pos")).scalar()
+    cum, P, _ = _curve_inputs(df, label, score)
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    recall = F.col("cum_pos") / P
-    points = cum.select("threshold", precision.alias("precision"), recall.alias("recall"), (F.col("pos") / P * precision).alias("__ap"))
-    ap = points.select(F.sum("__ap")).scalar()
-    return points.drop("__ap").withColumn("average_precision", ap)
+    recall = F.col("cum_pos") / F.lit(P)
+    ap = cum.agg(F.sum(F.col("pos") / F.lit(P) * precision)).first()[0]
+    return cum.select("threshold", precision.alias("precision"), recall.alias("recall")).withColumn(
+        "average_precision", F.lit(ap).cast("double")
+    )
 
 
 def auc_of(df: DataFrame, label: str, score: str) -> float:
