@@ -157,6 +157,9 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
             break
     else:
         raise RuntimeError("cluster labels did not converge")
+    final = cut_lineage(labels)
+    labels.unpersist()
+    labels = final
     core_edges.unpersist()
     border = (
         pairs.join(cores.withColumnRenamed("id", q), q, "left_anti")

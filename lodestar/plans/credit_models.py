@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lodestar.models import supervised as sv
 from lodestar.models.evaluation import auc_of
 from lodestar.models.splits import stratified_folds
-from lodestar.session import work_path
+from lodestar.session import cut_lineage, work_path
 from lodestar.sources.tables import read_table
 
 LABEL = "default_payment_next_month"
@@ -185,7 +185,7 @@ def bagging_out_of_bag(spark: SparkSession, root: str, trees: int = 20, depth: i
     """
     acc = _accounts(spark, root)
     acc = acc.withColumns({f"__w{t}": sv.bootstrap_weight(F.col("id"), t).cast("double") for t in range(trees)})
-    acc = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(acc).cache()
+    acc = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(acc))
     from pyspark.ml.classification import DecisionTreeClassifier
 
     scored = acc
