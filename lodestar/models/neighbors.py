@@ -22,8 +22,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.session import cut_lineage
-
 
 def _cell_ids(coords: Sequence[Column], size: float) -> list[Column]:
     return [F.floor(c / F.lit(size)).cast("long") for c in coords]
@@ -92,11 +90,13 @@ def knn(
         pairs = _neighbour_pairs(pending, rs, grid, size, radius).withColumn("dist", dist)
         if exclude_self:
             pairs = pairs.filter(F.col(f"q_{key}") != F.col(f"r_{key}"))
-        top = cut_lineage(pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
+        # Cached, not checkpointed: the round's lineage is short, so a lost
+        # executor simply recomputes its part.
+        top = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).cache()
         kth = top.groupBy(f"q_{key}").agg(F.count(F.lit(1)).alias("__found"), F.max("dist").alias("__kth"))
         resolved = kth.filter((F.col("__found") >= k) & (F.col("__kth") <= F.lit(radius * size))).select(f"q_{key}")
         done_parts.append(top.join(resolved, f"q_{key}", "left_semi").select(f"q_{key}", f"r_{key}", "dist", "rank", *[f"r_{e}" for e in extra]))
-        pending = cut_lineage(pending.join(resolved, f"q_{key}", "left_anti"))
+        pending = pending.join(resolved, f"q_{key}", "left_anti").cache()
         remaining = pending.count()
         if remaining == 0:
             break
