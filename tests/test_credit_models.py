@@ -73,3 +73,12 @@ def test_bagging_out_of_bag(spark, medium, labels):
     assert len(have) >= 0.99 * len(out)
     acc = (have.oob_prediction == have[cm.LABEL]).mean()
     assert acc >= max(out[cm.LABEL].mean(), 1 - out[cm.LABEL].mean()) - 1e-9
+
+
+def test_decision_tree_accuracy_and_rules(spark, medium, labels, tmp_path):
+    store = str(tmp_path / "tree")
+    out = cm.default_decision_tree(spark, medium, store).join(labels, "id").toPandas()
+    acc = (out.prediction == out[cm.LABEL]).mean()
+    assert acc >= _majority(labels, spark.createDataFrame(out[["id"]])) + 0.03
+    stored = spark.read.json(store).first()
+    assert "If (" in stored["rules"] and "pay_0" in stored["importances"]
