@@ -11,7 +11,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,18 +168,35 @@ USE_FEATURES = ["bedrooms", "bathrooms", "finishedsqft", "yearbuilt"]
 
 
 def impute_usecode_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Missing use codes predicted by a multinomial logistic model of the numeric attributes."""
+    """Missing use codes predicted by a multinomial logistic model of the numeric attributes.
+
+    Floor area enters as its logarithm, so the rare 100x area outliers do
+    not dominate the standardised inputs. The penalty strength is chosen by
+    3-fold cross-validated accuracy on the labelled rows, so weak
+    attributes shrink the model towards the class priors instead of
+    overfitting. Rows missing a predictor keep a NULL code.
+    """
     h = _houses(spark, root, ["house_id", "usecode"] + USE_FEATURES)
-    complete = complete_rows(h, USE_FEATURES)
+    complete = complete_rows(h, USE_FEATURES).withColumn("log_finishedsqft", F.log(F.greatest(F.col("finishedsqft"), F.lit(1.0))))
+    inputs = ["bedrooms", "bathrooms", "log_finishedsqft", "yearbuilt"]
     pipe = Pipeline(
         stages=[
             StringIndexer(inputCol="usecode", outputCol="label", stringOrderType="alphabetAsc"),
-            VectorAssembler(inputCols=USE_FEATURES, outputCol="raw"),
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=1e-4, maxIter=200),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=200),
         ]
     )
-    model = pipe.fit(complete.filter(F.col("usecode").isNotNull()))
+    lr = pipe.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, [1e-4, 1e-2, 1e-1]).build()
+    search = CrossValidator(
+        estimator=pipe,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        numFolds=3,
+        seed=42,
+    )
+    model = search.fit(complete.filter(F.col("usecode").isNotNull())).bestModel
     labels = model.stages[0].labels
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scorer = PipelineModel(stages=model.stages[1:])
