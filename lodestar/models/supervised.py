@@ -9,7 +9,6 @@ kernel with a linear model instead of an n x n kernel matrix.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Sequence
 
@@ -23,7 +22,6 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +49,6 @@ def logistic_pipeline(features: Sequence[str], label: str, c: float, n_train: in
     return Pipeline(stages=[assemble(features, "raw"), StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True), lr])
 
 
-def positive_probability(df: DataFrame, col: str = "probability") -> Column:
-    return vector_to_array(F.col(col))[1]
-
-
 def decision_tree(features: Sequence[str], label: str, depth: int = 5, min_leaf: int = 20, weight: str | None = None, seed: int = 7):
     tree = DecisionTreeClassifier(
         featuresCol="features", labelCol=label, impurity="gini", maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=64, seed=seed
@@ -128,10 +122,6 @@ def bootstrap_weight(key: Column, replicate: int, seed: int = 11) -> Column:
     return out
 
 
-def stable_seed(*parts) -> int:
-    return int(hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:8], 16)
-
-
 def epsilon_svr(
     data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 30
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray, float, float]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -82,3 +81,11 @@ def test_decision_tree_accuracy_and_rules(spark, medium, labels, tmp_path):
     assert acc >= _majority(labels, spark.createDataFrame(out[["id"]])) + 0.03
     stored = spark.read.json(store).first()
     assert "If (" in stored["rules"] and "pay_0" in stored["importances"]
+
+
+def test_parameter_search_picks_one_best(spark, medium, tmp_path):
+    out = cm.default_parameter_search(spark, medium, str(tmp_path / "best")).toPandas()
+    assert len(out) == 6 and out.best.sum() == 1
+    best = out[out.best].iloc[0]
+    assert best.mean_auc == out.mean_auc.max() and best.mean_auc >= 0.75
+    assert PipelineModel.load(str(tmp_path / "best")) is not None
