@@ -21,16 +21,19 @@ def _col(c: Column | str) -> Column:
 
 
 def aggregate_all(df: DataFrame, col: str) -> DataFrame:
-    """Whole-table count, sum, mean, minimum, maximum and exact median."""
+    """Whole-table count, sum, mean, minimum, maximum and exact interpolated median.
+
+    The median comes from the distributed exact-quantile plan, so no task
+    ever holds all distinct values of the column.
+    """
+    from lodestar.operators.quantiles import exact_quantiles
+
     c = F.col(col)
-    return df.agg(
-        F.count(c).alias("count"),
-        F.sum(c).alias("sum"),
-        F.avg(c).alias("mean"),
-        F.min(c).alias("min"),
-        F.max(c).alias("max"),
-        F.median(c).alias("median"),
+    moments = df.agg(
+        F.count(c).alias("count"), F.sum(c).alias("sum"), F.avg(c).alias("mean"), F.min(c).alias("min"), F.max(c).alias("max")
     )
+    median = exact_quantiles(df, col, [0.5]).select("q_0").scalar()
+    return moments.withColumn("median", median)
 
 
 def group_aggregate(df: DataFrame, keys: Sequence[str], spec: dict[str, Sequence[str]]) -> DataFrame:
@@ -171,30 +174,29 @@ def seasonal_profile(df: DataFrame, month: Column, value: str) -> DataFrame:
 
 
 def describe_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max.
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    One aggregation computes every statistic of every column in a single
-    pass (exact percentiles sort per column within that stage); the wide
-    row is then unpivoted into one row per column.
+    The columns are unpivoted to (column_name, value) rows so one grouped
+    aggregation and one distributed exact-quantile plan cover them all; a
+    column without values gets count 0 and NULL statistics.
     """
-    exprs = []
-    for c in cols:
-        v = F.col(c)
-        exprs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(v).alias("count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                F.percentile(v, 0.25).alias("q25"),
-                F.percentile(v, 0.5).alias("q50"),
-                F.percentile(v, 0.75).alias("q75"),
-                F.max(v).alias("max"),
-            ).alias(f"s{len(exprs)}")
-        )
-    wide = df.agg(*exprs)
-    return wide.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(exprs))])).alias("s")).select("s.*")
+    from lodestar.operators.quantiles import exact_quantiles
+
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("s")
+    ).select("s.*")
+    moments = long.groupBy("column_name").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], keys=["column_name"])
+    return moments.join(qs, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("q_0").alias("q25"), F.col("q_1").alias("q50"), F.col("q_2").alias("q75"), "max",
+    )
 
 
 def profile_schema(df: DataFrame) -> DataFrame:

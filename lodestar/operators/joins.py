@@ -67,11 +67,11 @@ def audit_join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def large_join_count(spark, n_left: int, n_right: int) -> DataFrame:
     """Count the equi-join of two generated id ranges (a shuffle-join stress job).
 
-    Both ranges are generated in parallel across partitions sized to the
-    session's default parallelism; the join shuffles both on ``id`` and
-    the count is a partial/final aggregate.
+    Both ranges are generated in parallel, with at least the session's
+    default parallelism and at most about 20 million ids per partition; the
+    join shuffles both on ``id`` and the count is a partial/final aggregate.
     """
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(spark.sparkContext.defaultParallelism, 1, -(-max(n_left, n_right) // 20_000_000))
     left = spark.range(0, n_left, 1, parts)
     right = spark.range(0, n_right, 1, parts)
     matches = left.join(right, "id").agg(F.count(F.lit(1)).alias("matches"))

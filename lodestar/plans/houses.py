@@ -203,36 +203,9 @@ def profile_houses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_houses(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of every double column.
-
-    The columns are unpivoted to (column_name, value) rows so that one
-    grouped aggregation and one distributed quantile plan cover them all.
-    """
+    """Count, mean, sample deviation, min, interpolated quartiles and max of every double column."""
     h = _houses(spark, root)
-    cols = _double_columns(h)
-    long = h.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in cols])).alias("s")
-    ).select("s.*")
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], keys=["column_name"])
-    out = moments.join(qs, "column_name", "left")
-    return out.select(
-        "column_name",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q_0").alias("q25"),
-        F.col("q_1").alias("q50"),
-        F.col("q_2").alias("q75"),
-        "max",
-    )
+    return agg.describe_table(h, _double_columns(h))
 
 
 def _describe_sql() -> str:

@@ -91,3 +91,14 @@ def test_file_sources(spark, tmp_path):
     js.write_text('{"user_id": "header"}\n{"user_id": "u1", "category": "A"}\n{"user_id": "u2", "category": "B"}\n', encoding="utf-8")
     got = read_json_records(spark, str(js), "user_id string, category string", skip_first=True).collect()
     assert sorted(r["user_id"] for r in got) == ["u1", "u2"]
+
+
+def test_aggregate_all_and_describe(spark):
+    from lodestar.operators.aggregates import aggregate_all, describe_table
+
+    df = spark.createDataFrame([(10.0, None), (30.0, None), (None, None)], "a double, b double")
+    row = aggregate_all(df, "a").first()
+    assert (row["count"], row["sum"], row["median"]) == (2, 40.0, 20.0)
+    got = {r["column_name"]: r for r in describe_table(df, ["a", "b"]).collect()}
+    assert got["a"]["q50"] == 20.0 and got["a"]["std"] is not None
+    assert got["b"]["count"] == 0 and got["b"]["q50"] is None and got["b"]["mean"] is None
