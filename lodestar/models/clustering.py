@@ -114,22 +114,29 @@ def cluster_agreement(df: DataFrame, truth: str, cluster: str, max_clusters: int
 def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples: int, max_rounds: int = 200) -> DataFrame:
     """Density clusters (Ester et al., 1996) with core, border and noise points.
 
-    Neighbourhoods come from a grid equi-join with cells of width ``eps``;
-    a point is core when at least ``min_samples`` points, itself included,
-    lie within ``eps``. Clusters are connected components of cores linked
-    within ``eps``, found by repeatedly taking the smallest label among
-    core neighbours with pointer jumping (labels adopt their label's label),
-    cached each round and checkpointed every fourth;
-    a cluster's id is its smallest core key. A non-core point within
-    ``eps`` of a core is a border point with the smallest adjacent cluster
-    id; the rest are noise with cluster -1.
+    Identical coordinates are first collapsed to one site carrying its
+    multiplicity and smallest key, so a location shared by a huge number of
+    rows is one row in every later join. Site neighbourhoods come from a grid
+    equi-join with cells of width ``eps``; a site is core when the
+    multiplicities within ``eps`` (itself included) reach ``min_samples``.
+    Clusters are connected components of core sites linked within ``eps``,
+    found by repeatedly taking the smallest label among core neighbours with
+    pointer jumping (labels adopt their label's label), cached each round
+    and checkpointed every fourth; a cluster's id is its smallest core key.
+    A non-core site within ``eps`` of a core is border with the smallest
+    adjacent cluster id; the rest are noise with cluster -1. Every row takes
+    its site's result.
     """
     from lodestar.models.neighbors import eps_pairs
     from lodestar.session import cut_lineage
 
-    pairs = cut_lineage(eps_pairs(points, key, dims, eps))
-    q, r = f"q_{key}", f"r_{key}"
-    counts = pairs.groupBy(q).agg(F.count(F.lit(1)).alias("n"))
+    sites = cut_lineage(
+        points.groupBy(*dims).agg(F.min(F.col(key)).alias("site"), F.count(F.lit(1)).alias("mult"))
+    )
+    pairs = cut_lineage(eps_pairs(sites, "site", dims, eps))
+    q, r = "q_site", "r_site"
+    weights = sites.select(F.col("site").alias(r), "mult")
+    counts = pairs.join(weights, r).groupBy(q).agg(F.sum("mult").alias("n"))
     cores = counts.filter(F.col("n") >= min_samples).select(F.col(q).alias("id"))
     core_edges = (
         pairs.join(cores.withColumnRenamed("id", q), q, "left_semi")
@@ -145,8 +152,6 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
             .agg(F.min("__nl").alias("__m"))
         )
         step = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("__m", "label")).alias("label"))
-        # Pointer jumping: also take the label currently held by one's label,
-        # which shortens long chains of cores geometrically.
         parent = labels.select(F.col("id").alias("label"), F.col("label").alias("__pl"))
         new = step.join(parent, "label", "left").select("id", F.least("label", F.coalesce("__pl", "label")).alias("label"))
         new = cut_lineage(new) if round_no % 4 == 0 else new.persist()
@@ -167,12 +172,13 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
         .groupBy(F.col(q).alias("id"))
         .agg(F.min("label").alias("border_label"))
     )
-    out = points.select(F.col(key).alias("id")).join(labels, "id", "left").join(border, "id", "left")
-    return out.select(
-        F.col("id").alias(key),
+    site_result = sites.select(F.col("site").alias("id"), *dims).join(labels, "id", "left").join(border, "id", "left")
+    site_result = site_result.select(
+        *dims,
         F.coalesce("label", "border_label", F.lit(-1)).cast("long").alias("cluster"),
         F.when(F.col("label").isNotNull(), "core").when(F.col("border_label").isNotNull(), "border").otherwise("noise").alias("kind"),
     )
+    return points.select(F.col(key), *dims).join(site_result, dims).select(key, "cluster", "kind")
 
 
 def silhouette(points: DataFrame, key: str, dims: list[str], cluster: str, per_cluster: int = 256, max_refs: int = 200000) -> DataFrame:

@@ -94,3 +94,17 @@ def test_knn_votes_match_brute_force(spark, medium):
         want[qid] = int(train[px.LABEL].to_numpy()[order].sum())
     got = {r["id"]: r["votes_1"] for r in px.default_nearest_neighbors(spark, medium).collect()}
     assert got == want
+
+
+def test_dbscan_hot_location(spark):
+    from lodestar.models.clustering import dbscan
+
+    # Made-up points: 400 rows at one location, a small chain next to it, and isolated points.
+    rows = [(i, 0.0, 0.0) for i in range(400)]
+    rows += [(1000 + i, 0.0015 * (i + 1), 0.0) for i in range(3)]
+    rows += [(2000, 1.0, 1.0), (2001, 1.0015, 1.0)]
+    pts = spark.createDataFrame(rows, "id long, x double, y double")
+    got = {r["id"]: (r["cluster"], r["kind"]) for r in dbscan(pts, "id", ["x", "y"], 0.002, 10).collect()}
+    assert got[0] == (0, "core") and got[399] == (0, "core")
+    assert got[1000] == (0, "border")
+    assert got[1001] == (-1, "noise") and got[2000] == (-1, "noise")
