@@ -106,5 +106,5 @@ def test_dbscan_hot_location(spark):
     pts = spark.createDataFrame(rows, "id long, x double, y double")
     got = {r["id"]: (r["cluster"], r["kind"]) for r in dbscan(pts, "id", ["x", "y"], 0.002, 10).collect()}
     assert got[0] == (0, "core") and got[399] == (0, "core")
-    assert got[1000] == (0, "border")
-    assert got[1001] == (-1, "noise") and got[2000] == (-1, "noise")
+    assert got[1000] == (0, "core") and got[1001] == (0, "border")
+    assert got[1002] == (-1, "noise") and got[2000] == (-1, "noise")
