@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.models.clustering import dbscan, silhouette
@@ -19,11 +19,24 @@ def _located(spark: SparkSession, root: str, extra: list[str] | None = None) ->
 
 
 def neighbor_outliers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Distance of each located listing to its k-th nearest other listing (NULL with fewer than k others)."""
+    """Distance of each located listing to its k-th nearest other listing (NULL with fewer than k others).
+
+    Identical coordinates are collapsed to one site with its multiplicity,
+    so a location shared by many listings is one row in the neighbour join.
+    Other listings at the same site are at distance 0; beyond them, the k
+    nearest other sites always hold the k nearest other listings, and their
+    multiplicities are accumulated in distance order.
+    """
     pts = _located(spark, root)
-    near = knn(pts, pts, "house_id", COORDS, k, exclude_self=True)
-    kth = near.filter(F.col("rank") == k).select(F.col("q_house_id").alias("house_id"), F.col("dist").alias("kdist"))
-    return pts.select("house_id").join(kth, "house_id", "left")
+    sites = pts.groupBy(*COORDS).agg(F.min("house_id").alias("site"), F.count(F.lit(1)).alias("mult"))
+    near = knn(sites, sites, "site", COORDS, k, exclude_self=True, extra=["mult"])
+    order = Window.partitionBy("q_site").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = near.withColumn("__cum", F.sum("r_mult").over(order))
+    own = sites.select(F.col("site").alias("q_site"), (F.lit(k) - (F.col("mult") - 1)).alias("__need"))
+    reach = near.join(own, "q_site").filter(F.col("__cum") >= F.col("__need")).groupBy("q_site").agg(F.min("dist").alias("__d"))
+    per_site = sites.join(own.withColumnRenamed("q_site", "site"), "site").join(reach.withColumnRenamed("q_site", "site"), "site", "left")
+    kdist = F.when(F.col("__need") <= 0, F.lit(0.0)).otherwise(F.col("__d"))
+    return pts.join(per_site.select(*COORDS, kdist.alias("kdist")), COORDS).select("house_id", "kdist")
 
 
 def dbscan_locations(spark: SparkSession, root: str, eps: float = 0.002, min_samples: int = 10) -> DataFrame:

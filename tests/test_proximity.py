@@ -108,3 +108,15 @@ def test_dbscan_hot_location(spark):
     assert got[0] == (0, "core") and got[399] == (0, "core")
     assert got[1000] == (0, "core") and got[1001] == (0, "border")
     assert got[1002] == (-1, "noise") and got[2000] == (-1, "noise")
+
+
+def test_kth_distance_hot_location(spark, tmp_path):
+    # Made-up listings: 50 at one location, three nearby, nothing else.
+    rows = [(i, 37.7, -122.4) for i in range(50)] + [(100, 37.701, -122.4), (101, 37.703, -122.4), (102, 37.7, -122.41)]
+    import pandas as pd
+
+    pd.DataFrame(rows, columns=["house_id", "latitude", "longitude"]).assign(z_address="x").to_parquet(tmp_path / "houses.parquet")
+    got = {r["house_id"]: r["kdist"] for r in px.neighbor_outliers(spark, str(tmp_path)).collect()}
+    assert got[0] == 0.0 and got[49] == 0.0
+    assert got[100] == pytest.approx(0.001)
+    assert got[101] == pytest.approx(0.003)
