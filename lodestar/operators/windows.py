@@ -130,3 +130,18 @@ def bucketed_row_number(
         .withColumn(name, F.col("__off") + F.row_number().over(w) - 1)
         .drop("__b", "__off")
     )
+
+
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, robust to hot groups.
+
+    Rows are first ranked within (group, salt) where the salt is a hash of
+    the row, keeping ``k`` per salt, and the survivors (at most
+    ``k * salt_buckets`` per group) are ranked again within the group. A
+    group holding a third of the table is thus cut down by many tasks
+    before any task sees it whole.
+    """
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
+    first = salted.withColumn("__r", F.row_number().over(Window.partitionBy(*keys, "__salt").orderBy(*order))).filter(F.col("__r") <= k)
+    second = first.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("__r") <= k)
+    return second.drop("__salt", "__r")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.models.clustering import dbscan, silhouette
 from lodestar.models.linear import complete_rows
 from lodestar.models.neighbors import knn
+from lodestar.operators.windows import top_k_per_group
 from lodestar.sources.tables import read_table
 
 COORDS = ["latitude", "longitude"]
@@ -63,8 +64,9 @@ def default_nearest_neighbors(spark: SparkSession, root: str, k: int = 5) -> Dat
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in KNN_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in KNN_FEATURES]).first()
     z = {c: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in KNN_FEATURES}
     scaled = acc.withColumns(z)
-    near = knn(
-        scaled.filter(F.col("id") % 10 >= 7), scaled.filter(F.col("id") % 10 < 7), "id", KNN_FEATURES, k, grid=KNN_GRID, extra=[LABEL]
-    )
+    # Training accounts with identical features tie, and ties go to smaller
+    # ids, so at most k of them per feature vector can ever be chosen.
+    refs = top_k_per_group(scaled.filter(F.col("id") % 10 < 7), KNN_FEATURES, [F.col("id")], k)
+    near = knn(scaled.filter(F.col("id") % 10 >= 7), refs, "id", KNN_FEATURES, k, grid=KNN_GRID, extra=[LABEL])
     votes = near.groupBy(F.col("q_id").alias("id")).agg(F.sum(F.col(f"r_{LABEL}")).cast("int").alias("votes_1"))
     return votes.select("id", "votes_1", (F.col("votes_1") >= (k + 1) // 2).cast("int").alias("prediction"))

@@ -102,3 +102,12 @@ def test_aggregate_all_and_describe(spark):
     got = {r["column_name"]: r for r in describe_table(df, ["a", "b"]).collect()}
     assert got["a"]["q50"] == 20.0 and got["a"]["std"] is not None
     assert got["b"]["count"] == 0 and got["b"]["q50"] is None and got["b"]["mean"] is None
+
+
+def test_top_k_per_group_hot_group(spark):
+    from lodestar.operators.windows import top_k_per_group
+
+    rows = [("hot", i) for i in range(5000)] + [("cold", 7), ("cold", 3)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.col("v")], 3).collect())
+    assert got == [("cold", 3), ("cold", 7), ("hot", 0), ("hot", 1), ("hot", 2)]
