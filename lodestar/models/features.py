@@ -30,15 +30,14 @@ def fit_vocabulary(df: DataFrame, col: str, max_levels: int | None = None) -> li
 def label_encode(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     """Sorted classes become 0..k-1 (by code point); NULL stays NULL.
 
-    The codes are a dense rank over the distinct levels, computed on the
-    distinct values (one row per level) and joined back, so the table
-    itself is never sorted.
+    Codes are a distributed global ordinal over the distinct levels (range
+    partitioned, offset by partition counts) joined back, so neither the
+    table nor the vocabulary passes through one task.
     """
-    levels = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    from pyspark.sql import Window
+    from lodestar.operators.windows import global_ordinal
 
-    coded = levels.withColumn(name, (F.row_number().over(Window.orderBy(F.col(col).cast("binary"))) - 1).cast("int"))
-    return df.join(coded, col, "left")
+    levels = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    return df.join(global_ordinal(levels, col, name), col, "left")
 
 
 def one_hot_long(df: DataFrame, key: str, col: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:

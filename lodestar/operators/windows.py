@@ -145,3 +145,22 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     first = salted.withColumn("__r", F.row_number().over(Window.partitionBy(*keys, "__salt").orderBy(*order))).filter(F.col("__r") <= k)
     second = first.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("__r") <= k)
     return second.drop("__salt", "__r")
+
+
+def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
+    """Dense 0-based position of each row in ``col`` order over the whole table.
+
+    The table is range-partitioned on ``col`` (every value of partition p
+    sorts before every value of partition p + 1); per-partition row counts,
+    one small row per partition, give each partition its starting offset,
+    and rows are numbered inside their own partition. No task sees more
+    than one range. Ties in ``col`` must not occur (use distinct values).
+    """
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, F.col(col)).withColumn("__p", F.spark_partition_id())
+    sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        "__p", F.coalesce(F.sum("__n").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
+    )
+    within = ranged.withColumn("__r", F.row_number().over(Window.partitionBy("__p").orderBy(F.col(col))))
+    return within.join(offsets, "__p").withColumn(name, (F.col("__off") + F.col("__r") - 1).cast("int")).drop("__p", "__r", "__off")
