@@ -1,0 +1,83 @@
+"""Zipped CSV archives read in parallel on the executors.
+
+Archives are listed and loaded with Spark's ``binaryFile`` source, one
+archive per row, and unpacked inside ``mapInPandas`` with the standard
+library, so each task holds one archive at a time (zip files cannot be
+split; a single archive must fit in a task's memory). From each archive
+the first top-level ``.csv`` member whose name does not start with a dot
+is read; every other member is reported as skipped.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _chosen_member(names: Sequence[str]) -> str | None:
+    for name in names:
+        base = name.rsplit("/", 1)[-1]
+        if "/" not in name.rstrip("/") and name.lower().endswith(".csv") and not base.startswith("."):
+            return name
+    return None
+
+
+def archive_members(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Every member of every archive with its size and whether it is the CSV that gets read."""
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        infos = zf.infolist()
+                        chosen = _chosen_member([i.filename for i in infos])
+                        rows += [(path, i.filename, int(i.file_size), i.filename == chosen) for i in infos]
+                except zipfile.BadZipFile:
+                    rows.append((path, None, None, False))
+            yield pd.DataFrame(rows, columns=["archive", "member", "size", "chosen"])
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(run, "archive string, member string, size long, chosen boolean")
+
+
+def read_zipped_csv(spark: SparkSession, path_glob: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """Rows of the chosen CSV of each archive as text columns plus the archive name.
+
+    Values are returned as strings named by ``columns`` (matched to the
+    CSV header by name, missing ones NULL), so callers cast them with
+    ``try_cast`` to their declared schema in one projection.
+    """
+    columns = list(columns)
+
+    def run(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        member = _chosen_member([i.filename for i in zf.infolist()])
+                        if member is None:
+                            continue
+                        with zf.open(member) as fh:
+                            for chunk in pd.read_csv(fh, sep=sep, dtype=str, keep_default_na=False, na_values=[""], chunksize=100000):
+                                out = chunk.reindex(columns=columns)
+                                out = out.astype(object).where(out.notna(), None)
+                                out.insert(0, "archive_key", path.rsplit("/", 1)[-1])
+                                yield out
+                except zipfile.BadZipFile:
+                    continue
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    schema = ", ".join(["archive_key string"] + [f"`{c}` string" for c in columns])
+    return files.mapInPandas(run, schema)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to declared types with ``try_cast`` (bad values become NULL)."""
+    return df.select(*[F.expr(f"try_cast(`{c}` AS {types[c]})").alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])

@@ -1,0 +1,28 @@
+"""Zipped CSV archives built in a temporary folder."""
+
+from __future__ import annotations
+
+import zipfile
+
+from lodestar.sources.archives import archive_members, cast_columns, read_zipped_csv
+
+
+def test_reads_first_top_level_csv_and_lists_skipped(spark, tmp_path):
+    # Made-up trip archives for the test.
+    with zipfile.ZipFile(tmp_path / "202401-trips.zip", "w") as zf:
+        zf.writestr(".hidden.csv", "ride_id,started_at\nX,2024-01-01 00:00:00\n")
+        zf.writestr("__MACOSX/202401-trips.csv", "junk")
+        zf.writestr("202401-trips.csv", "ride_id,started_at,extra\nA1,2024-01-01 10:00:00,1\nA2,,2\n")
+        zf.writestr("notes/readme.txt", "hello")
+    with zipfile.ZipFile(tmp_path / "empty.zip", "w") as zf:
+        zf.writestr("readme.txt", "no csv here")
+    (tmp_path / "broken.zip").write_bytes(b"not a zip")
+    rows = read_zipped_csv(spark, str(tmp_path / "*.zip"), ["ride_id", "started_at", "missing"])
+    typed = cast_columns(rows, {"started_at": "timestamp"})
+    got = sorted((r["archive_key"], r["ride_id"], r["started_at"] is None, r["missing"]) for r in typed.collect())
+    assert got == [("202401-trips.zip", "A1", False, None), ("202401-trips.zip", "A2", True, None)]
+    members = {(r["archive"].rsplit("/", 1)[-1], r["member"]): r["chosen"] for r in archive_members(spark, str(tmp_path / "*.zip")).collect()}
+    assert members[("202401-trips.zip", "202401-trips.csv")] is True
+    assert members[("202401-trips.zip", ".hidden.csv")] is False
+    assert members[("empty.zip", "readme.txt")] is False
+    assert ("broken.zip", None) in members
