@@ -81,3 +81,74 @@ def read_zipped_csv(spark: SparkSession, path_glob: str, columns: Sequence[str],
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to declared types with ``try_cast`` (bad values become NULL)."""
     return df.select(*[F.expr(f"try_cast(`{c}` AS {types[c]})").alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
+
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _column_index(ref: str) -> int:
+    letters = "".join(ch for ch in ref if ch.isalpha())
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def _sheet_rows(content: bytes, sheet: str | int) -> list[list[str | None]]:
+    """Cell text of one worksheet of an .xlsx file, row by row (shared and inline strings resolved)."""
+    import xml.etree.ElementTree as ET
+
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        book = ET.fromstring(zf.read("xl/workbook.xml"))
+        sheets = book.findall("m:sheets/m:sheet", _NS)
+        chosen = sheets[sheet] if isinstance(sheet, int) else next(s for s in sheets if s.get("name") == sheet)
+        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels if r.get("Id") == chosen.get(_REL))
+        data = ET.fromstring(zf.read("xl/" + target.lstrip("/").removeprefix("xl/")))
+        rows = []
+        for row in data.findall("m:sheetData/m:row", _NS):
+            cells: dict[int, str | None] = {}
+            for c in row.findall("m:c", _NS):
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                else:
+                    v = c.find("m:v", _NS)
+                    value = None if v is None else (shared[int(v.text)] if kind == "s" else v.text)
+                cells[_column_index(c.get("r"))] = value
+            width = max(cells) + 1 if cells else 0
+            rows.append([cells.get(i) for i in range(width)])
+        return rows
+
+
+def read_workbooks(spark: SparkSession, path_glob: str, columns: Sequence[str], sheet: str | int = 0) -> DataFrame:
+    """One sheet of each .xlsx workbook as rows; its first row is the header.
+
+    Workbooks are loaded with ``binaryFile`` and parsed on the executors
+    with the standard library (zip plus XML), one workbook per task.
+    Values come back as text named by ``columns`` (matched to the header),
+    with the workbook name, ready for ``cast_columns``.
+    """
+    columns = list(columns)
+
+    def run(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = _sheet_rows(content, sheet)
+                if not rows:
+                    continue
+                header = [h or "" for h in rows[0]]
+                body = [(r + [None] * (len(header) - len(r)))[: len(header)] for r in rows[1:]]
+                frame = pd.DataFrame(body, columns=header).reindex(columns=columns)
+                frame = frame.astype(object).where(frame.notna(), None)
+                frame.insert(0, "workbook", path.rsplit("/", 1)[-1])
+                yield frame
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    schema = ", ".join(["workbook string"] + [f"`{c}` string" for c in columns])
+    return files.mapInPandas(run, schema)

@@ -26,3 +26,42 @@ def test_reads_first_top_level_csv_and_lists_skipped(spark, tmp_path):
     assert members[("202401-trips.zip", ".hidden.csv")] is False
     assert members[("empty.zip", "readme.txt")] is False
     assert ("broken.zip", None) in members
+
+
+def _write_xlsx(path, rows):
+    """A minimal workbook written by hand: shared strings for text, numbers inline."""
+    strings = []
+    cells_xml = []
+    for ri, row in enumerate(rows, start=1):
+        cells = []
+        for ci, value in enumerate(row):
+            ref = chr(65 + ci) + str(ri)
+            if value is None:
+                continue
+            if isinstance(value, str):
+                strings.append(value)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+        cells_xml.append(f'<row r="{ri}">{"".join(cells)}</row>')
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="ads" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+
+
+def test_reads_workbook_sheet(spark, tmp_path):
+    from lodestar.sources.archives import read_workbooks
+
+    # Made-up advert workbook for the test.
+    _write_xlsx(tmp_path / "ads.xlsx", [["group", "phrase", "effect"], ["g1", "купить слона", 1.5], ["g2", None, 2]])
+    rows = cast_columns(read_workbooks(spark, str(tmp_path / "*.xlsx"), ["group", "phrase", "effect"], sheet="ads"), {"effect": "double"})
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [("ads.xlsx", "g1", "купить слона", 1.5), ("ads.xlsx", "g2", None, 2.0)]
