@@ -93,3 +93,20 @@ def concat_columns(left: DataFrame, right: DataFrame, key: str, how: str = "full
     """Place two tables side by side aligned on ``key``, suffixing repeated column names."""
     renamed = right.select(*[F.col(c).alias(c if c == key or c not in left.columns else f"{c}{suffix}") for c in right.columns])
     return left.join(renamed, key, how)
+
+
+def pair_by_rank(left: DataFrame, right: DataFrame, left_order: str, right_order: str) -> DataFrame:
+    """Pair the i-th row of ``left`` with the i-th row of ``right`` after sorting each side.
+
+    Positions are distributed global ordinals (range partitions plus
+    partition offsets), and the pairing is an equi-join on position. The
+    sort columns must be unique on each side; sides of unequal size raise.
+    """
+    from lodestar.operators.windows import global_ordinal
+
+    n_left, n_right = left.count(), right.count()
+    if n_left != n_right:
+        raise ValueError(f"cannot pair {n_left} rows with {n_right} rows")
+    a = global_ordinal(left, left_order, "__pos")
+    b = global_ordinal(right, right_order, "__pos")
+    return a.join(b, "__pos").orderBy("__pos").drop("__pos")

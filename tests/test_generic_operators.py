@@ -65,3 +65,14 @@ def test_nesting_and_sinks(spark, tmp_path):
     assert path.endswith("rep1_202401") and open(glob.glob(os.path.join(path, "*.csv"))[0]).readline().startswith("uid,kind,v")
     table = create_table_as(df, "lodestar_test_table")
     assert table.count() == 1
+
+
+def test_pair_by_rank(spark):
+    import pytest
+
+    left = spark.createDataFrame([("b",), ("a",), ("c",)], "name string")
+    right = spark.createDataFrame([(30,), (10,), (20,)], "score int")
+    got = [tuple(r) for r in joins.pair_by_rank(left, right, "name", "score").collect()]
+    assert got == [("a", 10), ("b", 20), ("c", 30)]
+    with pytest.raises(ValueError):
+        joins.pair_by_rank(left, right.limit(2), "name", "score")
