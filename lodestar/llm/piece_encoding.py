@@ -41,7 +41,7 @@ LETTER = rf"[^\W{NUMBERS}]"
 WORDS = re.compile(" *[^ ]+| +")
 LETTER_RUNS = re.compile(rf" *{LETTER}+| *(?:[^\w ]|[{NUMBERS}])+| +")
 # Words, and pairs of pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class PieceEncoder:
@@ -218,7 +218,8 @@ def decode_pieces(ids: str | F.Column, model_file: str) -> F.Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model_file)
         for batch in batches:
-            yield pa.array([encoder.decode(ids.as_py() or []) for ids in batch], pa.string())
+            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+            yield pa.array([encoder.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(ids)
 
