@@ -14,7 +14,10 @@ system and a lost executor repeats only its own blocks. A block holds
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +30,18 @@ from lodestar.llm.workers import kept_by_worker, tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
 
-# How byte-level BPE vocabularies of the common kind split a text before merging.
-BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE vocabularies of the common kind split a text before merging: for
+# any text, and the same for texts of Latin letters, which is twice as fast.
+SPLIT = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+LATIN_SPLIT = rf" ?[{LATIN}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
+BEYOND_LATIN = "[¹²³¼½¾ɐ-\U0010ffff]"
+# Characters that split libraries disagree about; the tokenizer splits such a text itself.
+UNCLEAR = "[\x1c-\x1f\x85]"
 # Ids after which a block is closed; a longer document makes a block of its own.
 BLOCK_IDS = 1 << 18
-# Split words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+# A worker remembers the ids of at most twice so many split words, dropping those not met lately.
+REMEMBERED = 450_000
 BLOCKS = "shard int, block long, before long, n_ids long, width int, doc_ids array<long>, low_bits int, lows binary, highs binary, ids binary"
 
 
@@ -87,29 +96,44 @@ class EliasFano:
         return (high << self.low_bits) + bits.astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
 
 
-class ByteLevelEncoder(dict):
+class ByteLevelEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of split words."""
 
-    def __init__(self, file: str, split: str = BYTE_LEVEL_SPLIT):
+    def __init__(self, file: str):
         import regex
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.split = regex.compile(split).findall
+        self.split, self.split_latin = regex.compile(SPLIT).findall, re.compile(LATIN_SPLIT).findall
+        self.beyond, self.unclear = re.compile(BEYOND_LATIN).search, re.compile(UNCLEAR).search
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        pack = {2: "H", 4: "I"}[self.width]
+        return [array(pack, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        """Ids of a whole text as little-endian integers of ``width`` bytes."""
+        if self.unclear(text):
+            return self.encode_all([text])[0]
+        words = (self.split if self.beyond(text) else self.split_latin)(text)
+        found = list(map(self.words.get, words))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        if missing:
+            ids_of = {word: self.older.get(word) for word in {words[k] for k in missing}}
+            new = [word for word, ids in ids_of.items() if ids is None]
+            ids_of.update(zip(new, self.encode_all(new)))
+            for k in missing:
+                found[k] = ids_of[words[k]]
+            if len(self.words) + len(ids_of) > REMEMBERED:
+                self.words, self.older = {}, self.words
+            self.words.update(ids_of)
+        return b"".join(found)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> None:
