@@ -10,8 +10,8 @@ The n-grams of all texts are far more rows than the texts have, so they travel p
 1. Texts are dealt into parts of a bounded size. Each part counts its n-grams, which
    leaves a frequent one once a part, and sends them to buckets by their hash.
 2. Each bucket is a piece of the count table. It adds up its n-grams and answers
-   every part with the totals of those that the part sent.
-3. Each part joins the totals to its n-grams and sums the scores per document.
+   every part with the other parts' counts of those that the part sent.
+3. Each part joins the answers to its n-grams and sums the scores per document.
 
 An n-gram is known by its bucket and 40 more bits of its hash. Buckets have about
 equally many n-grams at any size of the corpus, so two share a hash once in some
@@ -31,7 +31,7 @@ from lodestar.sources.tables import read_table
 ORDER = 3
 BACKOFF = 0.4
 # Bytes of text in a part; there are at least as many buckets as parts.
-PART_BYTES = 8 << 20
+PART_BYTES = 6 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -74,50 +74,60 @@ def ngram_hashes(words: np.ndarray, order: int, bits: int) -> np.ndarray:
     return hashes >> np.uint64(24 - bits)
 
 
+def packed(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of integers, all first bytes before all second ones: the upper ones, mostly alike, then compress to almost nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(pieces: pa.ChunkedArray, width: int = 8) -> np.ndarray:
+    """All integers of a column of packed ones, one row's after another's."""
+    planes = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in pieces.to_pylist()]
+    whole = np.zeros((sum(map(len, planes)), 8), np.uint8)
+    np.concatenate(planes, out=whole[:, :width])
+    return whole.view("<i8").ravel()
+
+
 def count_part(part: pa.Table, order: int, bits: int) -> pa.Table:
-    """The n-grams of a part's texts with their counts, one row per bucket; sorted hashes are stored as a high byte and 32 bits."""
+    """The n-grams of a part's texts with their counts, one row per bucket."""
     hashes, counts = np.unique(ngram_hashes(word_positions(part["text"])[0], order, bits), return_counts=True)
     buckets, starts = np.unique(hashes >> np.uint64(40), return_index=True)
     pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(hashes)])]
-    packed = lambda values, kind: pa.array([values[p].astype(kind).tobytes() for p in pieces], pa.binary())
     return pa.table(
         {
             "part": pa.array([part["part"][0].as_py()] * len(pieces), pa.int32()),
             "bucket": pa.array(buckets.astype(np.int32)),
-            "high": packed(hashes >> np.uint64(32), np.uint8),
-            "low": packed(hashes, np.uint32),
-            "counts": packed(counts, np.int64),
+            "hashes": pa.array([packed(hashes[p], 5) for p in pieces], pa.binary()),
+            "counts": pa.array([packed(counts[p]) for p in pieces], pa.binary()),
         }
     )
 
 
 def add_up_bucket(bucket: pa.Table) -> pa.Table:
-    """Each part's n-grams of one bucket with their counts in the whole corpus."""
-    joined = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-    _, place = np.unique(joined("high", np.uint8).astype(np.uint64) << np.uint64(32) | joined("low", np.uint32), return_inverse=True)
-    totals = np.bincount(place, joined("counts", np.int64))[place].astype(np.int64)
-    ends = np.cumsum([len(x) for x in bucket["high"].to_pylist()])
-    answers = [totals[a:b].tobytes() for a, b in zip([0, *ends], ends)]
-    return pa.table({"part": bucket["part"], "bucket": bucket["bucket"], "totals": pa.array(answers, pa.binary())})
-
-
-def counts_elsewhere(hashes: np.ndarray, text_of: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each position's n-grams occur in other texts; ``totals`` follow the sorted distinct hashes."""
-    flat, texts = hashes.ravel(), np.tile(text_of, len(hashes))
+    """How often each part's n-grams of one bucket occur in the other parts, in the part's order."""
+    counts = unpacked(bucket["counts"])
+    _, place = np.unique(unpacked(bucket["hashes"], 5), return_inverse=True)
+    others = np.bincount(place, counts)[place].astype(np.int64) - counts
+    ends = np.cumsum([len(x) // 8 for x in bucket["counts"].to_pylist()])
+    return pa.table({"part": bucket["part"], "bucket": bucket["bucket"], "others": pa.array([packed(others[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
+
+
+def counts_elsewhere(hashes: np.ndarray, text_of: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How often each position's n-grams occur in other texts; ``others`` has the other parts' share for each distinct hash in order."""
+    flat, texts = hashes.ravel(), np.tile(text_of.astype(np.int32), len(hashes))
     by_hash = np.argsort(flat, kind="stable")  # equal n-grams of one text stay side by side
     new = np.diff(flat[by_hash], prepend=flat[by_hash[:1]] + np.uint64(1)) != 0
     runs = np.flatnonzero(new | (np.diff(texts[by_hash], prepend=-1) != 0))
     own = np.diff(runs, append=len(flat))
+    here = np.diff(np.flatnonzero(new), append=len(flat))
     found = np.empty(len(flat), np.int64)
-    found[by_hash] = totals[np.cumsum(new) - 1] - np.repeat(own, own)
+    found[by_hash] = np.repeat(others + here, here) - np.repeat(own, own)
     return found.reshape(hashes.shape)
 
 
 def score_part(part: pa.Table, answers: pa.Table, order: int, bits: int) -> pa.Table:
     """Words and summed log scores of each text of a part."""
     words, text_of = word_positions(part["text"])
-    totals = np.frombuffer(b"".join(answers.sort_by("bucket")["totals"].to_pylist()), np.int64)
-    counts = counts_elsewhere(ngram_hashes(words, order, bits), text_of, totals)
+    counts = counts_elsewhere(ngram_hashes(words, order, bits), text_of, unpacked(answers.sort_by("bucket")["others"]))
     at = np.flatnonzero(words)
     # A word that no other text has scores as if seen once, one step further back.
     scores = (order * np.log(BACKOFF)) - np.log(np.maximum(counts[0, at], 1))
@@ -144,10 +154,10 @@ def language_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bits = (parts - 1).bit_length()
     read = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     dealt = read.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int"))
-    counted = dealt.groupBy("part").applyInArrow(lambda part: count_part(part, order, bits), "part int, bucket int, high binary, low binary, counts binary")
-    totals = counted.groupBy("bucket").applyInArrow(add_up_bucket, "part int, bucket int, totals binary")
+    counted = dealt.groupBy("part").applyInArrow(lambda part: count_part(part, order, bits), "part int, bucket int, hashes binary, counts binary")
+    answers = counted.groupBy("bucket").applyInArrow(add_up_bucket, "part int, bucket int, others binary")
     kind = read.schema["id"].dataType.simpleString()
-    return dealt.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(lambda part, answers: score_part(part, answers, order, bits), f"id {kind}, n_words long, log_score double")
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda part, answers: score_part(part, answers, order, bits), f"id {kind}, n_words long, log_score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
