@@ -99,3 +99,9 @@ def standardize_phones(text: Column) -> list[Column]:
         F.concat_ws("-", F.lit("+7"), F.substring(core, 1, 3), F.substring(core, 4, 3), F.substring(core, 7, 2), F.substring(core, 9, 2)),
     )
     return [formatted.alias("phone"), core.isNotNull().alias("valid")]
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one whole JSON object, with nothing before or after it; null is not."""
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & whole, F.lit(False))

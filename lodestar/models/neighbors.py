@@ -136,7 +136,7 @@ def _brute_force(pending: DataFrame, refs: DataFrame, key: str, dims: Sequence[s
             if exclude_self:
                 d = np.where(ids[:, None] == rid[None, :], np.inf, d)
             take = min(k, d.shape[1])
-            idx = np.argsort(d, axis=1, kind="stable")[:, :take]
+            idx = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :take]
             rows = []
             for qi in range(len(ids)):
                 for j in idx[qi]:

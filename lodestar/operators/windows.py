@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import cut_lineage
+
 
 def _ordered(keys: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*keys).orderBy(*order)
@@ -157,7 +159,8 @@ def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: i
     than one range. Ties in ``col`` must not occur (use distinct values).
     """
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, F.col(col)).withColumn("__p", F.spark_partition_id())
+    # Stored once: range bounds come from samples, so a second partitioning could differ.
+    ranged = cut_lineage(df.repartitionByRange(n, F.col(col)).withColumn("__p", F.spark_partition_id()))
     sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__p", F.coalesce(F.sum("__n").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")

@@ -13,14 +13,6 @@ from lodestar.functions import text as tx
 from lodestar.operators.filters import filter_above_mean
 from lodestar.sources.tables import read_table
 
-# Regions and their city words for phrase tagging, in priority order.
-REGION_CITIES = {
-    "Центр": ["москва", "тула", "ярославль"],
-    "Северо-Запад": ["петербург", "псков", "мурманск"],
-    "Дальний Восток": ["владивосток", "сахалин", "хабаровск"],
-}
-
-
 def _ads(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     return read_table(spark, root, "ad_phrases", cols)
 
@@ -130,9 +122,35 @@ def title_acronyms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrase_region_tags(spark: SparkSession, root: str, dictionary: dict | None = None) -> DataFrame:
-    """The first region whose city list contains a whole token of the phrase, else 'undefined'."""
+    """The first region whose city list contains a whole token of the phrase, else 'undefined'.
+
+    Without a ``dictionary``, regions, their order and their cities come from ``word_forms``.
+    """
     ads = _ads(spark, root, ["ad_id", "phrase"])
-    return ads.select("ad_id", tx.tag_by_keywords(F.col("phrase"), dictionary or REGION_CITIES).alias("region"))
+    if dictionary:
+        return ads.select("ad_id", tx.tag_by_keywords(F.col("phrase"), dictionary).alias("region"))
+    cities = read_table(spark, root, "word_forms", ["form", "region", "region_order"]).where("region is not null")
+    named = cities.select(F.lower("form").alias("word"), F.struct(F.isnull("region_order").alias("unordered"), "region_order", "region").alias("found"))
+    words = ads.select("phrase").distinct().select("phrase", F.explode(F.split(F.lower("phrase"), r"(?U)\s+")).alias("word"))
+    first = words.join(named, "word").groupBy("phrase").agg(F.min("found").getField("region").alias("region"))
+    return ads.join(first, "phrase", "left").select("ad_id", F.coalesce("region", F.lit("undefined")).alias("region"))
+
+
+PHRASE_REGION_TAGS_SQL = r"""
+WITH found AS (
+  SELECT p.phrase, first(region ORDER BY region_order NULLS LAST, region) AS region
+  FROM (SELECT DISTINCT phrase FROM ad_phrases) p JOIN word_forms w
+    ON w.region IS NOT NULL AND list_contains(string_split_regex(lower(p.phrase), '\s+'), lower(w.form))
+  GROUP BY 1)
+SELECT ad_id, coalesce(region, 'undefined') AS region FROM ad_phrases LEFT JOIN found USING (phrase)
+"""
+
+
+def lemmatize_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each phrase with its words in dictionary form; words that ``word_forms`` lacks stay as they are."""
+    ads = _ads(spark, root, ["ad_id", "phrase"]).where("phrase is not null")
+    lexicon = read_table(spark, root, "word_forms", ["form", "lemma"]).where("lemma is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
+    return tx.lemmatize(ads.select("ad_id", tx.normalize_text(F.col("phrase")).alias("phrase")), "ad_id", "phrase", lexicon)
 
 
 def campaign_counts(spark: SparkSession, root: str) -> DataFrame:

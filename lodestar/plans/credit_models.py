@@ -61,13 +61,13 @@ def default_logistic_regression(spark: SparkSession, root: str, c: float = 1.0)
 
 def save_and_score(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Fit scaler and logistic model together, store them, reload in a new session and score."""
-    train, test = _split(spark, root)
+    train, _ = _split(spark, root)
     model = sv.logistic_pipeline(FEATURES, LABEL, 1.0, train.count()).fit(train)
     target = path or work_path(spark, "default_logistic_model", root)
     model.write().overwrite().save(target)
-    spark.newSession()
-    reloaded = PipelineModel.load(target)
-    return _scored(reloaded, test)
+    fresh = spark.newSession()
+    reloaded = PipelineModel.read().session(fresh).load(target)
+    return _scored(reloaded, _split(fresh, root)[1])
 
 
 def default_decision_tree(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -240,7 +240,7 @@ def stacking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     for name, w in zip(bases, final.coefficients.toArray()):
         rows.append((name, float(w), auc_of(oof.select(F.col(LABEL).alias("label"), F.col(name).alias("score")), "label", "score")))
     rows.append(("stack", None, auc_of(stacked, "label", "score")))
-    base_store = work_path(spark, "stacking_bases", str(data.count()))
+    base_store = work_path(spark, "stacking_bases", root)
     for name, make in bases.items():
         make(data).fit(data).write().overwrite().save(f"{base_store}/{name}")
     oof.unpersist()

@@ -7,6 +7,8 @@ duration counts the minute boundaries it crosses.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +131,8 @@ def load_legacy_trip_table(spark: SparkSession, root: str, warehouse: str | None
     """
     legacy = read_table(spark, root, "legacy_rides")
     location = warehouse or work_path(spark, "legacy_trip_table", root)
-    return replace_table(legacy, "trips_db", "legacy_trips", location)
+    # One table per location, so that loading another input leaves this one as it is.
+    return replace_table(legacy, "trips_db", f"legacy_trips_{hashlib.sha1(location.encode()).hexdigest()[:12]}", location)
 
 
 LOAD_LEGACY_TRIP_TABLE_SQL = "SELECT * FROM legacy_rides"

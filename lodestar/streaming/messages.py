@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.functions.structured import is_json_object
 from lodestar.functions.timeutil import instant_from_utc_wall_clock, utc_hour, utc_wall_clock
 
 DT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -46,9 +47,12 @@ VALUE_FEED = TopicLayout("value_feed", VALUE_SCHEMA, ("uid",))
 METRIC_FEED = TopicLayout("metric_feed", METRIC_SCHEMA, ("id", "metric"))
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _is_json_string_field(raw: Column, name: str) -> Column:
-    """The raw JSON holds ``name`` as a quoted string (not a number or object)."""
-    return raw.rlike(r'"' + name + r'"\s*:\s*"')
+    """The object's own field ``name`` is a string, not a number or object."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{name}", "variant")) == "STRING"
 
 
 def parse_messages(df: DataFrame, layout: TopicLayout, value: str = "value") -> DataFrame:
@@ -63,8 +67,8 @@ def parse_messages(df: DataFrame, layout: TopicLayout, value: str = "value") ->
     wall = F.try_to_timestamp(F.col("__j.dt"), F.lit(DT_FORMAT)).cast("timestamp_ntz")
     dt = instant_from_utc_wall_clock(wall)
     val = F.expr("try_cast(__j.val AS float)")
-    ok = F.col("__j").isNotNull() & F.col("__j.dt").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & wall.isNotNull()
-    ok = ok & (F.col("__j.val").isNull() | val.isNotNull())
+    ok = is_json_object(F.col(value)) & F.col("__j").isNotNull() & F.col("__j.dt").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & wall.isNotNull()
+    ok = ok & (F.col("__j.val").isNull() | (val.isNotNull() & F.col("__j.val").rlike(NUMBER)))
     for f in layout.text_fields:
         ok = ok & F.col(f"__j.{f}").isNotNull() & _is_json_string_field(F.col(value), f)
     cols = {f: F.col(f"__j.{f}") for f in layout.text_fields}

@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from lodestar.models.evaluation import auc_of
+from lodestar.models import supervised as sv
 from lodestar.plans import credit_models as cm
 
 
@@ -49,8 +49,9 @@ def test_saved_model_scores_match(spark, medium, tmp_path):
     path = str(tmp_path / "model")
     reloaded = cm.save_and_score(spark, medium, path).toPandas().set_index("id").sort_index()
     train, test = cm._split(spark, medium)
-    in_memory = cm._scored(PipelineModel.load(path), test).toPandas().set_index("id").sort_index()
-    assert (reloaded.probability - in_memory.probability).abs().max() <= 1e-12
+    fitted = sv.logistic_pipeline(cm.FEATURES, cm.LABEL, 1.0, train.count()).fit(train)
+    in_memory = cm._scored(fitted, test).toPandas().set_index("id").sort_index()
+    assert (reloaded.probability - in_memory.probability).abs().max() <= 1e-9
 
 
 def test_cross_validation_folds(spark, medium):

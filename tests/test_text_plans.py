@@ -89,18 +89,23 @@ def test_campaign_counts_matches_python(spark, root):
     assert got == dict(want)
 
 
-def test_phrase_region_tags_first_region_wins(spark):
-    # Made-up phrases for the test.
-    df = spark.createDataFrame(
-        [(1, "Купить билет Москва Тула"), (2, "отели мурманск и тула"), (3, "погода"), (4, None), (5, "хабаровск-центр")],
-        "ad_id long, phrase string",
-    )
+def test_region_tags_first_region_wins(spark):
     from pyspark.sql import functions as F
 
     from lodestar.functions.text import tag_by_keywords
 
-    got = {r[0]: r[1] for r in df.select("ad_id", tag_by_keywords(F.col("phrase"), ads.REGION_CITIES)).collect()}
-    assert got == {1: "Центр", 2: "Центр", 3: "undefined", 4: "undefined", 5: "undefined"}
+    # Invented regions and phrases.
+    regions = {"north": ["Elmford", "oakby"], "south": ["ashton"]}
+    df = spark.createDataFrame([(1, "a flat in ASHTON or Oakby"), (2, "ashton"), (3, "weather"), (4, None), (5, "elmford-west")], "ad_id long, phrase string")
+    got = [r[0] for r in df.orderBy("ad_id").select(tag_by_keywords(F.col("phrase"), regions)).collect()]
+    assert got == ["north", "south", "undefined", "undefined", "undefined"]
+
+
+def test_lemmatized_phrases_match_python(spark, root):
+    forms = pd.read_parquet(os.path.join(root, "word_forms.parquet"))
+    lemma = dict(zip(forms.form, forms.lemma))
+    want = {r.ad_id: " ".join(lemma.get(w, w) for w in " ".join(r.phrase.split()).lower().split(" ")) for r in _ads(root).itertuples() if r.phrase is not None}
+    assert {r["ad_id"]: r["lemmatized"] for r in ads.lemmatize_phrases(spark, root).collect()} == want
 
 
 def test_hand_cases(spark):
