@@ -111,12 +111,19 @@ def add_up_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"part": bucket["part"], "bucket": bucket["bucket"], "others": pa.array([packed(others[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
 
 
+def differs_from_last(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    found = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=found[1:])
+    return found
+
+
 def counts_elsewhere(hashes: np.ndarray, text_of: np.ndarray, others: np.ndarray) -> np.ndarray:
     """How often each position's n-grams occur in other texts; ``others`` has the other parts' share for each distinct hash in order."""
     flat, texts = hashes.ravel(), np.tile(text_of.astype(np.int32), len(hashes))
     by_hash = np.argsort(flat, kind="stable")  # equal n-grams of one text stay side by side
-    new = np.diff(flat[by_hash], prepend=flat[by_hash[:1]] + np.uint64(1)) != 0
-    runs = np.flatnonzero(new | (np.diff(texts[by_hash], prepend=-1) != 0))
+    new = differs_from_last(flat[by_hash])
+    runs = np.flatnonzero(new | differs_from_last(texts[by_hash]))
     own = np.diff(runs, append=len(flat))
     here = np.diff(np.flatnonzero(new), append=len(flat))
     found = np.empty(len(flat), np.int64)
