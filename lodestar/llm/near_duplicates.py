@@ -123,9 +123,10 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], first_block: int) ->
     """Links of similar documents that join them into components.
 
     The first ``first_block`` documents are one block, the rest another, and only
-    pairs across are compared; without a rest, all pairs are.
+    pairs across are compared; without a rest, all pairs are. An empty first block
+    has no pairs across.
     """
-    if len(ids) < 2:
+    if len(ids) < 2 or first_block == 0:
         return []
     signatures, sizes = minhashes(sets), np.array([len(s) for s in sets])
     same = first_block == len(ids)

@@ -53,6 +53,15 @@ def test_components_equal_brute_force(spark, monkeypatch, block_documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({*expected.values()})
 
 
+def test_long_documents_that_leave_a_block_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)  # three texts of 300 words make two blocks
+    ids = [r["id"] for r in spark.range(100).where("pmod(xxhash64(id), 2) = 1").limit(3).collect()]
+    docs = spark.createDataFrame([(k, altered(prose(5, 300), n, n)) for n, k in enumerate(ids)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs).collect()
+    assert 500 < sum(r["n_shingles"] for r in found) <= 1000
+    assert {r["id"]: r["component"] for r in found} == dict.fromkeys(ids, min(ids))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(100, k) for k in range(101, 160)] + [(7, 7), (160, 159)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
