@@ -1,14 +1,18 @@
 """Licence notices in texts, recognised sentence by sentence.
 
-A text's sentences are brought to one form and looked up among the known sentences
-of licences. A licence applies where the sentences of one of its rules occur in the
-rule's order; others may stand between them. All of it is done by Spark's own
-functions on each row, so no text is shuffled.
+A text is brought to one form, and known sentences of licences are looked up in it.
+Notices are often wrapped, so a line end may end a sentence or stand within it, and
+so may a colon or semicolon; a full stop always ends it. A licence applies where the
+sentences of one of its rules occur in the rule's order; others may stand between
+them. All of it is done by Spark's own functions on each row, so no text is shuffled.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,58 +20,105 @@ from pyspark.sql import functions as F
 from lodestar.llm.quality_rules import let
 from lodestar.sources.tables import read_table
 
-# Known sentences of licence notices, in lower case without punctuation except dots inside numbers.
+# Known sentences of licence notices, in lower case without punctuation except dots inside numbers and names.
+# Parts in brackets with a question mark may be absent, a bar parts choices, and <name> stands for any holder.
+THING = "((this|the) (project|work|software|program|code|file|package|library) is )?"
+DETAILS = "( see( the)? license(.md|.txt)?( file)? for( more)? details)?"
 SENTENCES = {
-    "apache notice": "licensed under the apache license version 2.0",
+    "apache notice": "licensed under the apache license version 2.0( the license)?",
+    "apache notice 2": f"{THING}(licensed|released|distributed) under( the terms of)? the apache( software)? license( version)? 2.0{DETAILS}",
     "apache condition": "you may not use this file except in compliance with the license",
     "mit notice": "released under the mit license",
     "mit notice 2": "licensed under the mit license",
-    "permission grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
-    "notice retained": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "mit notice 3": f"{THING}(licensed|released|distributed) under( the terms of)? the mit license( mit)?{DETAILS}",
+    "permission grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"
+    "( including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions)?",
+    "notice retained": "the above copyright notice and this permission notice( including the next paragraph)? shall be included in all copies or substantial portions of the software",
     "gpl 3 notice": "this work is licensed under the gnu general public license version 3",
     "gpl 3 notice 2": "licensed under the gnu general public license version 3",
     "gpl 2 notice": "this work is licensed under the gnu general public license version 2",
+    "gpl 3 terms": "(this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license"
+    "( version 3)? as published by the free software foundation( either)? version 3 of the license( or at your option any later version)?",
+    "gpl 2 terms": "(this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license"
+    " as published by the free software foundation( either)? version 2 of the license( or at your option any later version)?",
+    "gpl 3 terms 2": "(this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license version 3 as published by the free software foundation",
+    "gpl 2 terms 2": "(this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
     "redistribution": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "source keeps notice": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "no endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "no endorsement": "neither the name of <name> nor the names of( its| other| any)? contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "no endorsement 2": "the names? of <name> may not be used to endorse or promote products derived from this software without specific prior written permission",
     "by 4 notice": "licensed under cc by 4.0",
     "by-sa 4 notice": "licensed under cc by sa 4.0",
     "by-nc 4 notice": "licensed under cc by nc 4.0",
     "by-nd 4 notice": "licensed under cc by nd 4.0",
+    "by 4 notice 2": "this work is licensed under (a|the) creative commons attribution 4.0 international license",
+    "by-sa 4 notice 2": "this work is licensed under (a|the) creative commons attribution sharealike 4.0 international license",
+    "by-nc 4 notice 2": "this work is licensed under (a|the) creative commons attribution noncommercial 4.0 international license",
+    "by-nd 4 notice 2": "this work is licensed under (a|the) creative commons attribution noderivatives 4.0 international license",
     "public domain": "this work is in the public domain",
 }
 # Sentences that show a licence, in their order.
 RULES = (
     ("Apache-2.0", ("apache notice",)),
+    ("Apache-2.0", ("apache notice 2",)),
     ("MIT", ("mit notice",)),
     ("MIT", ("mit notice 2",)),
+    ("MIT", ("mit notice 3",)),
     ("MIT", ("permission grant", "notice retained")),
     ("GPL-3.0", ("gpl 3 notice",)),
     ("GPL-3.0", ("gpl 3 notice 2",)),
+    ("GPL-3.0", ("gpl 3 terms",)),
+    ("GPL-3.0", ("gpl 3 terms 2",)),
     ("GPL-2.0", ("gpl 2 notice",)),
+    ("GPL-2.0", ("gpl 2 terms",)),
+    ("GPL-2.0", ("gpl 2 terms 2",)),
     ("BSD-3-Clause", ("redistribution", "source keeps notice", "no endorsement")),
+    ("BSD-3-Clause", ("redistribution", "source keeps notice", "no endorsement 2")),
     ("CC-BY-4.0", ("by 4 notice",)),
+    ("CC-BY-4.0", ("by 4 notice 2",)),
     ("CC-BY-SA-4.0", ("by-sa 4 notice",)),
+    ("CC-BY-SA-4.0", ("by-sa 4 notice 2",)),
     ("CC-BY-NC-4.0", ("by-nc 4 notice",)),
+    ("CC-BY-NC-4.0", ("by-nc 4 notice 2",)),
     ("CC-BY-ND-4.0", ("by-nd 4 notice",)),
+    ("CC-BY-ND-4.0", ("by-nd 4 notice 2",)),
     ("Public domain", ("public domain",)),
 )
-# Marks that become spaces; line ends and dots part sentences.
-MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum() and c not in "\n. ")
+# Marks that become spaces; a colon counts as a semicolon.
+MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum() and c not in "\n.:; ")
+# Where a sentence may start, with the number or letter of a list item, and where it may end.
+START, END = r"(?:^|[\n;]|\. )[ .]*(?:[0-9a-d] )?", r"(?=[ .]*(?:[\n;]|\. |$))"
 
 
-def normalised_sentences(text: Column) -> Column:
-    """Sentences of a text in the form of ``SENTENCES``; a null text has none."""
-    plain = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase + MARKS, string.ascii_lowercase + " " * len(MARKS))
-    parts = F.split(F.replace(F.regexp_replace(plain, " {2,}", " "), F.lit(". "), F.lit("\n")), "\n", -1)
-    return F.transform(parts, lambda s: F.btrim(s, F.lit(" .")))
+def sentence_pattern(sentence: str) -> str:
+    """Regular expression of a known sentence in a text brought to one form."""
+    escaped = sentence.replace(".", r"\.").replace("(", "(?:").replace(" ", r";?[ \n]")
+    return escaped.replace("<name>", r"[^;]{1,100}?")
+
+
+def rarest_word(sentence: str) -> str:
+    """The longest word that every form of a known sentence has."""
+    while "(" in sentence:
+        sentence = re.sub(r"\([^()]*\)", " ", sentence)
+    return max(re.findall("[a-z]+", sentence.replace("<name>", " ")), key=len)
+
+
+def plain_text(text: Column) -> Column:
+    """A text in lower case, with single spaces for its marks and none around line ends; a null text is empty."""
+    plain = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase + ":" + MARKS, string.ascii_lowercase + ";" + " " * len(MARKS))
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, " *;[; ]*", "; "), " {2,}", " "), " ?\n ?", "\n")
 
 
 def licence_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences in a text, in order."""
-    named = F.create_map(*(F.lit(x) for pair in ((s, name) for name, s in sentences.items()) for x in pair))
-    known = F.filter(normalised_sentences(text), lambda s: s.isin(*sentences.values()))
-    return F.transform(known, lambda s: F.element_at(named, s))
+    """Identifiers of the known sentences in a text, in order.
+
+    Texts that lack the longest word of every sentence aren't searched any further.
+    """
+    patterns = {name: sentence_pattern(s) for name, s in sentences.items()}
+    known = F.regexp_extract_all(plain_text(text), F.lit(f"{START}({'|'.join(patterns.values())}){END}"), F.lit(1))
+    named = F.transform(known, lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items())))
+    possible = reduce(or_, (F.lower(text).contains(word) for word in sorted({rarest_word(s) for s in sentences.values()})))
+    return F.when(possible, named).otherwise(F.array().cast("array<string>"))
 
 
 def licences_of(found: Column, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> Column:

@@ -40,6 +40,62 @@ def test_licences_need_their_sentences_in_order(spark):
     assert [found[k] for k in range(7)] == [["MIT"], [], ["CC-BY-SA-4.0"], ["Apache-2.0"], [], [], []]
 
 
+APACHE = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+MIT = """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_published_notices_in_any_layout(spark):
+    gpl_2 = GPL.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    notices = {"Apache-2.0": APACHE, "MIT": MIT, "BSD-3-Clause": BSD, "GPL-3.0": GPL, "GPL-2.0": gpl_2}
+    layouts = [str, lambda t: " ".join(t.split()), lambda t: "/*\n" + "".join(f" * {line}\r\n" for line in t.splitlines()) + " */\nint x;", lambda t: "".join(f"# {line}\n" for line in t.splitlines())]
+    rows = [(name, k, layout(text)) for name, text in notices.items() for k, layout in enumerate(layouts)]
+    # On one line, nothing parts the copyright line from the Apache notice.
+    rows = [(name, k, text.replace("Authors Licensed", "Authors. Licensed").replace("Authors Permission", "Authors. Permission")) for name, k, text in rows]
+    rows.append(("MIT", 9, "This project is licensed under the MIT License - see the LICENSE.md file for details"))
+    docs = spark.createDataFrame(rows, "name string, layout int, text string")
+    found = docs.select("name", "layout", licences_of(licence_sentences(F.col("text"))).alias("l")).collect()
+    assert [(r["name"], r["layout"], r["l"]) for r in found] == [(name, k, [name]) for name, k, _ in rows]
+
+
 def test_chain_recognises_unseen_texts(spark):
     pick = random.Random(9)
     bad = [f"grobword{k}" for k in range(12)]  # invented words that stand for insults
