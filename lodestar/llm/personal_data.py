@@ -128,14 +128,15 @@ def with_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """``id``, ``text_hash``, ``base`` and ``spans`` of each document, spans as (start, kind, end) in code points.
 
     ``base`` has the known shapes, ``spans`` these and the introduced values that
-    overlap none of them, as kind ``len(KINDS)``.
+    they don't cover in full, as kind ``len(KINDS)``; such spans may overlap.
     """
     scanned = cut_lineage(docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), scan_text(text_column).alias("found")))
     more = introduced_spans(scanned).select(F.col("id").alias("other"), F.col("text_hash").alias("other_hash"), "introduced")
     joined = scanned.join(more, F.col("id").eqNullSafe(F.col("other")) & (F.col("text_hash") == F.col("other_hash")), "left")
     base = F.col("found.spans")
-    clear = lambda s: ~F.exists(base, lambda b: (b.getField("start") < s.getField("end")) & (s.getField("start") < b.getField("end")))
-    return joined.select("id", "text_hash", base.alias("base"), F.when(F.col("introduced").isNull(), base).otherwise(F.array_sort(F.concat(base, F.filter("introduced", clear)))).alias("spans"))
+    reach = lambda s: F.aggregate(base, s.getField("start"), lambda at, b: F.when(b.getField("start") <= at, F.greatest(at, b.getField("end"))).otherwise(at))
+    readable = lambda s: reach(s) < s.getField("end")
+    return joined.select("id", "text_hash", base.alias("base"), F.when(F.col("introduced").isNull(), base).otherwise(F.array_sort(F.concat(base, F.filter("introduced", readable)))).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -48,5 +48,14 @@ def test_labels_of_known_secrets_uncover_others(spark):
     assert with_personal_data(docs).count() == len(rows)
 
 
+def test_keys_that_contain_a_card_number_are_masked_whole(spark):
+    # Invented keys, for this test only; the digits within the last two pass as card numbers.
+    keys = [f"{k:040x}" for k in range(10**30, 10**30 + 9)] + ["abcdef4111111111111111abcdefabcdefabcdef", "4111111111111111abcdefabcdefabcdefabcdef"]
+    docs = spark.createDataFrame([(k, f'so token = "{key}" and mail: ab@cd.ef') for k, key in enumerate(keys)], "doc_id long, text string")
+    texts = [r["text"] for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any("abcdef" in t for t in texts) and all(t.endswith(" and mail: [email]") for t in texts)
+    assert "[secret]" in texts[-2] and "[card]" not in texts[-2]
+
+
 def test_empty_table(spark):
     assert mask_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
