@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,58 +182,48 @@ def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples
     return points.select(F.col(key), *dims).join(site_result, dims).select(key, "cluster", "kind")
 
 
-def silhouette(points: DataFrame, key: str, dims: list[str], cluster: str, per_cluster: int = 256, max_refs: int = 200000) -> DataFrame:
-    """Mean silhouette with Euclidean (not squared) distances; singletons score 0.
-
-    Every point is scored. Mean distances to each cluster are taken over a
-    fixed-size reference sample of that cluster (the ``per_cluster`` rows
-    with the smallest key hash; all rows of smaller clusters, which makes
-    those exact). The references, at most ``max_refs`` rows by check, are
-    broadcast and each partition scores its points in NumPy batches.
+def _distance_sums(batches):
+    """Weighted distances of each site in ``points`` to each cluster's sites in ``others``, summed up."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            x = np.array([p["x"] for p in row["points"]])
+            others = sorted(row["others"], key=lambda o: o["cluster_no"])
+            y, weight = np.array([o["x"] for o in others]), np.array([o["n"] for o in others], np.float64)
+            clusters, starts = np.unique([o["cluster_no"] for o in others], return_index=True)
+            sums = np.empty((len(x), len(clusters)))
+            for at in range(0, len(x), 256):
+                d = np.sqrt(sum((x[at : at + 256, k, None] - y[:, k]) ** 2 for k in range(x.shape[1])))
+                sums[at : at + 256] = np.add.reduceat(d * weight, starts, axis=1)
+            sites = np.repeat([p["site"] for p in row["points"]], len(clusters))
+            yield pa.RecordBatch.from_pydict({"site": pa.array(sites, pa.int64()), "other_no": pa.array(np.tile(clusters, len(x)), pa.int64()), "total": sums.ravel()})
+
+
+def silhouette(points: DataFrame, dims: list[str], cluster: str, block_sites: int = 1024) -> DataFrame:
+    """Mean silhouette of all points with Euclidean (not squared) distances; singletons score 0.
+
+    Equal coordinates of a cluster are one site that counts as often as it occurs.
+    Sites are dealt into blocks of about ``block_sites``, every pair of blocks gives
+    each site's summed distances to the clusters in the other, and these partial
+    sums are added up. The work grows with the square of the number of sites.
     """
-    import pandas as pd
-
-    from lodestar.operators.windows import bucketed_row_number
-
-    pts = points.select(F.col(key), F.col(cluster).alias("__c"), *dims)
-    sizes = {r["__c"]: r["n"] for r in pts.groupBy("__c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    hashed = pts.withColumn("__u", F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)).cast("double") / float(1 << 40))
-    refs = bucketed_row_number(hashed, ["__c"], "__u", 0.0, 1.0, buckets=16).filter(F.col("pos") < per_cluster)
-    n_refs = refs.count()
-    if n_refs > max_refs:
-        raise ValueError(f"{n_refs} reference rows exceed the broadcast limit {max_refs}")
-    ref = refs.select(key, "__c", *dims).toPandas()
-    labels = sorted(sizes)
-    lab_index = {c: i for i, c in enumerate(labels)}
-    ref_x = ref[dims].to_numpy(dtype=np.float64)
-    ref_c = np.array([lab_index[c] for c in ref["__c"]])
-    ref_id = ref[key].to_numpy()
-    size_arr = np.array([sizes[c] for c in labels], dtype=np.float64)
-    bc = points.sparkSession.sparkContext.broadcast((ref_x, ref_c, ref_id, size_arr, lab_index))
-
-    def score(batches):
-        rx, rc, rid, size, index = bc.value
-        k = len(size)
-        onehot = np.zeros((len(rc), k))
-        onehot[np.arange(len(rc)), rc] = 1.0
-        counts = onehot.sum(axis=0)
-        for pdf in batches:
-            out = np.zeros(len(pdf))
-            for start in range(0, len(pdf), 512):
-                part = pdf.iloc[start : start + 512]
-                x = part[dims].to_numpy(dtype=np.float64)
-                own = np.array([index[c] for c in part["__c"]])
-                d = np.sqrt(((x[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-                sums = d @ onehot
-                is_ref = (part[key].to_numpy()[:, None] == rid[None, :]).any(axis=1)
-                own_count = counts[own] - is_ref
-                a = np.where(own_count > 0, sums[np.arange(len(own)), own] / np.maximum(own_count, 1), 0.0)
-                means = sums / np.maximum(counts, 1)
-                means[np.arange(len(own)), own] = np.inf
-                b = means.min(axis=1) if k > 1 else np.zeros(len(own))
-                s = np.where((size[own] > 1) & np.isfinite(b), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-                out[start : start + 512] = s
-            yield pd.DataFrame({"s": out})
-
-    scored = pts.mapInPandas(score, "s double")
-    return scored.agg(F.avg("s").alias("silhouette"))
+    from lodestar.session import cut_lineage
+
+    sites = points.groupBy(F.col(cluster).alias("cluster"), *(F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(dims))).agg(F.count(F.lit(1)).alias("n"))
+    sites = cut_lineage(sites.select("cluster", "n", F.array(*(f"x{k}" for k in range(len(dims)))).alias("x"), F.monotonically_increasing_id().alias("site")))
+    sizes = cut_lineage(sites.groupBy("cluster").agg(F.sum("n").alias("size")).withColumn("cluster_no", F.monotonically_increasing_id()))
+    sites = sites.join(sizes, "cluster")
+    blocks = max(1, math.ceil(sites.count() / block_sites))
+    dealt = sites.withColumn("block", F.pmod(F.xxhash64("site"), F.lit(blocks)))
+    left = dealt.groupBy("block").agg(F.collect_list(F.struct("site", "x")).alias("points"))
+    right = dealt.groupBy(F.col("block").alias("other_block")).agg(F.collect_list(F.struct("cluster_no", "n", "x")).alias("others"))
+    pairs = right.select("others", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")).join(left, "block")
+    sums = pairs.select("points", "others").mapInArrow(_distance_sums, "site long, other_no long, total double").groupBy("site", "other_no").agg(F.sum("total").alias("total"))
+
+    others = sizes.select(F.col("cluster_no").alias("other_no"), F.col("size").alias("other_size"))
+    own = F.col("other_no") == F.col("cluster_no")
+    scored = sums.join(others, "other_no").join(sites.select("site", "n", "size", "cluster_no"), "site").groupBy("site", "n", "size").agg(
+        F.max(F.when(own & (F.col("size") > 1), F.col("total") / (F.col("size") - 1))).alias("a"),
+        F.coalesce(F.min(F.when(~own, F.col("total") / F.col("other_size"))), F.lit(0.0)).alias("b"),
+    )
+    score = F.when((F.col("size") > 1) & (F.greatest("a", "b") > 0), (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(0.0)
+    return scored.agg((F.sum(score * F.col("n")) / F.sum("n")).alias("silhouette"))

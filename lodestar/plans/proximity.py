@@ -48,7 +48,7 @@ def dbscan_locations(spark: SparkSession, root: str, eps: float = 0.002, min_sam
 def silhouette_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     """Mean silhouette of neighbourhoods taken as clusters of listing coordinates."""
     pts = _located(spark, root, ["neighborhood"]).filter(F.col("neighborhood").isNotNull())
-    return silhouette(pts, "house_id", COORDS, "neighborhood")
+    return silhouette(pts, COORDS, "neighborhood")
 
 
 KNN_FEATURES = ["limit_balance", "pay_0", "pay_2", "bill_amt1", "pay_amt1"]

@@ -79,6 +79,24 @@ def test_silhouette_close_to_exact(spark, root):
     assert abs(got - np.mean(s)) <= 0.02
 
 
+@pytest.mark.parametrize("block_sites", [1024, 100])
+def test_silhouette_counts_every_point(spark, block_sites):
+    from lodestar.models.clustering import silhouette
+
+    # Large clusters with far outliers and a shared location, and a singleton.
+    random = np.random.default_rng(3)
+    x = np.concatenate([random.pareto(1.1, (700, 2)), random.pareto(1.1, (500, 2)) + 3, np.full((200, 2), 2.5), [[9.0, 9.0]]])
+    lab = np.repeat([0, 1, 0, 2], [700, 500, 200, 1])
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    sums, sizes = np.stack([d[:, lab == c].sum(axis=1) for c in range(3)], axis=1), np.bincount(lab)
+    rows, means = np.arange(len(x)), sums / sizes
+    means[rows, lab] = np.inf
+    a, b = sums[rows, lab] / np.maximum(sizes[lab] - 1, 1), means.min(axis=1)
+    want = np.where(sizes[lab] > 1, (b - a) / np.maximum(a, b), 0).mean()
+    points = spark.createDataFrame(pd.DataFrame({"x": x[:, 0], "y": x[:, 1], "c": lab}))
+    assert abs(silhouette(points, ["x", "y"], "c", block_sites).first()[0] - want) < 1e-9
+
+
 def test_knn_votes_match_brute_force(spark, medium):
     acc = pd.read_parquet(os.path.join(medium, "credit_accounts.parquet")).dropna(subset=px.KNN_FEATURES)
     train = acc[acc.id % 10 < 7]
