@@ -20,6 +20,8 @@ hundred thousand times, whatever the size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,60 +57,64 @@ def word_positions(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     codes = coded.indices.to_numpy()
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) if w else 0 for w in coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))[codes]
     starts = words.offsets.to_numpy()
-    text_of = np.repeat(np.arange(len(whole)), np.diff(starts))
+    text_of = np.repeat(np.arange(len(whole), dtype=np.int32), np.diff(starts))
     stay = hashes != 0
     stay[starts[:-1]] = True
     return hashes[stay], text_of[stay]
 
 
-def ngram_hashes(words: np.ndarray, order: int, bits: int) -> np.ndarray:
-    """Hashes of the n-grams that end at each position: row k has those of k words, row 0 the empty one.
+def ngram_hashes(words: np.ndarray, order: int, bits: int) -> Iterator[np.ndarray]:
+    """Hashes of the n-grams that end at each position, first of no word, then of one, up to ``order``.
 
-    At a text's start, row k stands for the context that its first word has.
+    At a text's start stands the context that its first word has.
     """
-    hashes = np.zeros((order + 1, len(words)), np.uint64)
-    start = words == 0
+    hashes, start = np.zeros(len(words), np.uint64), words == 0
+    yield hashes
     for k in range(1, order + 1):
-        hashes[k, 1:] = mixed(hashes[k - 1, :-1] * np.uint64(3) + words[1:] + np.uint64(k))
-        hashes[k, start] = mixed(np.array([k], np.uint64))
-    return hashes >> np.uint64(24 - bits)
-
-
-def packed(values: np.ndarray, width: int = 8) -> bytes:
-    """The lowest ``width`` bytes of integers, all first bytes before all second ones: the upper ones, mostly alike, then compress to almost nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def unpacked(pieces: pa.ChunkedArray, width: int = 8) -> np.ndarray:
-    """All integers of a column of packed ones, one row's after another's."""
-    planes = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in pieces.to_pylist()]
-    whole = np.zeros((sum(map(len, planes)), 8), np.uint8)
-    np.concatenate(planes, out=whole[:, :width])
-    return whole.view("<i8").ravel()
-
-
-def count_part(part: pa.Table, order: int, bits: int) -> pa.Table:
-    """The n-grams of a part's texts with their counts, one row per bucket."""
-    hashes, counts = np.unique(ngram_hashes(word_positions(part["text"])[0], order, bits), return_counts=True)
-    buckets, starts = np.unique(hashes >> np.uint64(40), return_index=True)
-    pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(hashes)])]
-    return pa.table(
-        {
-            "part": pa.array([part["part"][0].as_py()] * len(pieces), pa.int32()),
-            "bucket": pa.array(buckets.astype(np.int32)),
-            "hashes": pa.array([packed(hashes[p], 5) for p in pieces], pa.binary()),
-            "counts": pa.array([packed(counts[p]) for p in pieces], pa.binary()),
-        }
-    )
+        hashes = np.concatenate([hashes[:1], mixed(hashes[:-1] * np.uint64(3) + words[1:] + np.uint64(k))])
+        hashes[start] = mixed(np.array([k], np.uint64))
+        yield hashes >> np.uint64(24 - bits)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Compressed integers, all first bytes before all second ones: the upper ones are mostly alike."""
+    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(piece: pa.Scalar, size: int) -> np.ndarray:
+    """The ``size`` integers of a packed piece."""
+    planes = pa.decompress(piece.as_buffer(), decompressed_size=8 * size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def count_part(part: pa.Table, order: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of a part's texts with their counts, one row per length and bucket; sorted hashes are stored as steps."""
+    words, number = word_positions(part["text"])[0], part["part"][0].as_py()
+    for length, found in enumerate(ngram_hashes(words, order, bits)):
+        hashes, counts = np.unique(found, return_counts=True)
+        buckets, starts = np.unique(hashes >> np.uint64(40), return_index=True)
+        pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(hashes)])]
+        inside = hashes & np.uint64((1 << 40) - 1)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "part": pa.array([number] * len(pieces), pa.int32()),
+                "length": pa.array([length] * len(pieces), pa.int32()),
+                "bucket": pa.array(buckets.astype(np.int32)),
+                "size": pa.array([p.stop - p.start for p in pieces], pa.int32()),
+                "hashes": pa.array([packed(np.diff(inside[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
+                "counts": pa.array([packed(counts[p]) for p in pieces], pa.binary()),
+            }
+        )
 
 
 def add_up_bucket(bucket: pa.Table) -> pa.Table:
-    """How often each part's n-grams of one bucket occur in the other parts, in the part's order."""
-    counts = unpacked(bucket["counts"])
-    _, place = np.unique(unpacked(bucket["hashes"], 5), return_inverse=True)
+    """How often each part's n-grams of one length and bucket occur in the other parts, in the part's order."""
+    sizes = bucket["size"].to_pylist()
+    counts = np.concatenate([unpacked(x, n) for x, n in zip(bucket["counts"], sizes)])
+    _, place = np.unique(np.concatenate([np.cumsum(unpacked(x, n)) for x, n in zip(bucket["hashes"], sizes)]), return_inverse=True)
     others = np.bincount(place, counts)[place].astype(np.int64) - counts
-    ends = np.cumsum([len(x) // 8 for x in bucket["counts"].to_pylist()])
-    return pa.table({"part": bucket["part"], "bucket": bucket["bucket"], "others": pa.array([packed(others[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
+    ends = np.cumsum(sizes)
+    return bucket.select(["part", "length", "bucket", "size"]).append_column("others", pa.array([packed(others[a:b]) for a, b in zip([0, *ends], ends)], pa.binary()))
 
 
 def differs_from_last(values: np.ndarray) -> np.ndarray:
@@ -119,28 +125,31 @@ def differs_from_last(values: np.ndarray) -> np.ndarray:
 
 
 def counts_elsewhere(hashes: np.ndarray, text_of: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How often each position's n-grams occur in other texts; ``others`` has the other parts' share for each distinct hash in order."""
-    flat, texts = hashes.ravel(), np.tile(text_of.astype(np.int32), len(hashes))
-    by_hash = np.argsort(flat, kind="stable")  # equal n-grams of one text stay side by side
-    new = differs_from_last(flat[by_hash])
-    runs = np.flatnonzero(new | differs_from_last(texts[by_hash]))
-    own = np.diff(runs, append=len(flat))
-    here = np.diff(np.flatnonzero(new), append=len(flat))
-    found = np.empty(len(flat), np.int64)
+    """How often the n-gram at each position occurs in other texts; ``others`` has the other parts' share for each distinct hash in order."""
+    by_hash = np.argsort(hashes, kind="stable")  # equal n-grams of one text stay side by side
+    new = differs_from_last(hashes[by_hash])
+    runs = np.flatnonzero(new | differs_from_last(text_of[by_hash]))
+    own = np.diff(runs, append=len(hashes))
+    here = np.diff(np.flatnonzero(new), append=len(hashes))
+    found = np.empty(len(hashes), np.int64)
     found[by_hash] = np.repeat(others + here, here) - np.repeat(own, own)
-    return found.reshape(hashes.shape)
+    return found
 
 
 def score_part(part: pa.Table, answers: pa.Table, order: int, bits: int) -> pa.Table:
-    """Words and summed log scores of each text of a part."""
+    """Words and summed log scores of each text of a part, one length of n-grams after another."""
     words, text_of = word_positions(part["text"])
-    counts = counts_elsewhere(ngram_hashes(words, order, bits), text_of, unpacked(answers.sort_by("bucket")["others"]))
-    at = np.flatnonzero(words)
-    # A word that no other text has scores as if seen once, one step further back.
-    scores = (order * np.log(BACKOFF)) - np.log(np.maximum(counts[0, at], 1))
-    for k in range(1, order + 1):
-        seen = counts[k, at] > 0
-        scores[seen] = (order - k) * np.log(BACKOFF) + np.log(counts[k, at[seen]] / counts[k - 1, at[seen] - 1])
+    at, answers = np.flatnonzero(words), answers.sort_by([("length", "ascending"), ("bucket", "ascending")])
+    for k, hashes in enumerate(ngram_hashes(words, order, bits)):
+        told = answers.filter(pc.equal(answers["length"], k))
+        counts = counts_elsewhere(hashes, text_of, np.concatenate([unpacked(x, n) for x, n in zip(told["others"], told["size"].to_pylist())]))
+        if k == 0:
+            # A word that no other text has scores as if seen once, one step further back.
+            scores = (order * np.log(BACKOFF)) - np.log(np.maximum(counts[at], 1))
+        else:
+            seen = counts[at] > 0
+            scores[seen] = (order - k) * np.log(BACKOFF) + np.log(counts[at[seen]] / contexts[at[seen] - 1])
+        contexts = counts
     return pa.table(
         {
             "id": part["id"],
@@ -161,8 +170,8 @@ def language_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bits = (parts - 1).bit_length()
     read = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     dealt = read.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int"))
-    counted = dealt.groupBy("part").applyInArrow(lambda part: count_part(part, order, bits), "part int, bucket int, hashes binary, counts binary")
-    answers = counted.groupBy("bucket").applyInArrow(add_up_bucket, "part int, bucket int, others binary")
+    counted = dealt.groupBy("part").applyInArrow(lambda part: pa.Table.from_batches(count_part(part, order, bits)), "part int, length int, bucket int, size int, hashes binary, counts binary")
+    answers = counted.groupBy("length", "bucket").applyInArrow(add_up_bucket, "part int, length int, bucket int, size int, others binary")
     kind = read.schema["id"].dataType.simpleString()
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda part, answers: score_part(part, answers, order, bits), f"id {kind}, n_words long, log_score double")
 
