@@ -1,0 +1,16 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from lodestar.session import work_path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet and read back: it outlives executors, and joins see its true size."""
+    path = work_path(df.sparkSession, job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
