@@ -149,7 +149,7 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return second.drop("__salt", "__r")
 
 
-def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
+def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Dense 0-based position of each row in ``col`` order over the whole table.
 
     The table is range-partitioned on ``col`` (every value of partition p
@@ -157,6 +157,7 @@ def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: i
     one small row per partition, give each partition its starting offset,
     and rows are numbered inside their own partition. No task sees more
     than one range. Ties in ``col`` must not occur (use distinct values).
+    ``kind`` is the position's type; take ``long`` for over two billion rows.
     """
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
     # Stored once: range bounds come from samples, so a second partitioning could differ.
@@ -166,4 +167,4 @@ def global_ordinal(df: DataFrame, col: str, name: str = "ordinal", partitions: i
         "__p", F.coalesce(F.sum("__n").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
     )
     within = ranged.withColumn("__r", F.row_number().over(Window.partitionBy("__p").orderBy(F.col(col))))
-    return within.join(offsets, "__p").withColumn(name, (F.col("__off") + F.col("__r") - 1).cast("int")).drop("__p", "__r", "__off")
+    return within.join(offsets, "__p").withColumn(name, (F.col("__off") + F.col("__r") - 1).cast(kind)).drop("__p", "__r", "__off")
