@@ -1,27 +1,27 @@
-"""Exact neighbour searches as grid equi-joins.
-
-Points are bucketed into grid cells over a few coordinates. A reference
-point is copied to every cell within ``r`` cells of its own, and queries
-join it on the cell id, so each query meets every reference within ``r``
-cells: an equi-join on the cell key (shuffled by cell, skew split by
-adaptive execution) instead of a cross join. A query whose k-th distance
-is at most ``r`` cell widths has provably found its true neighbours;
-queries that are not yet resolved retry with a doubled radius, and a small
-remainder is finished by broadcasting it, after checking its size, against
-the reference partitions.
+"""Exact neighbour searches over cells with a bounded number of points.
+
+Space is split where the points are: a cell with too many of them is cut at the
+quantiles of its widest coordinate, again and again, so dense regions get small
+cells and far outliers large ones. A query first looks at its own cell, which
+bounds the distance of its k-th neighbour, and then descends to the cells whose
+boxes that distance reaches. Each step is an equi-join on the cell.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.windows import top_k_per_group
+from lodestar.session import stored
+
+# Points in a cell at most, and parts that a larger one is cut into.
+CELL_POINTS, CUTS = 128, 16
+ROOT = "0"
+
 
 def _cell_ids(coords: Sequence[Column], size: float) -> list[Column]:
     return [F.floor(c / F.lit(size)).cast("long") for c in coords]
@@ -31,15 +31,6 @@ def _distance(a: Sequence[str], b: Sequence[str]) -> Column:
     return F.sqrt(sum((F.col(x) - F.col(y)) ** 2 for x, y in zip(a, b)))
 
 
-def grid_size(df: DataFrame, dims: Sequence[str], per_cell: float) -> float:
-    """Cell width giving about ``per_cell`` points per occupied cell for a uniform spread."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), *[(F.max(c) - F.min(c)).alias(f"r{i}") for i, c in enumerate(dims)]).first()
-    n = max(row["n"], 1)
-    spans = [max(row[f"r{i}"] or 0.0, 1e-12) for i in range(len(dims))]
-    volume = math.prod(spans)
-    return max((volume * per_cell / n) ** (1.0 / len(dims)), 1e-12)
-
-
 def _neighbour_pairs(queries: DataFrame, refs: DataFrame, grid: Sequence[str], size: float, radius: int) -> DataFrame:
     """(query, reference) pairs whose cells differ by at most ``radius`` in every grid coordinate.
 
@@ -58,98 +49,89 @@ def _neighbour_pairs(queries: DataFrame, refs: DataFrame, grid: Sequence[str], s
     return q.join(r, "__cell").drop("__cell")
 
 
-def knn(
-    queries: DataFrame,
-    refs: DataFrame,
-    key: str,
-    dims: Sequence[str],
-    k: int,
-    grid: Sequence[str] | None = None,
-    exclude_self: bool = False,
-    per_cell: float | None = None,
-    broadcast_limit: int = 20000,
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    """The ``k`` nearest references of every query (Euclidean over ``dims``), ties by smaller key.
+def _box_distance(at: Column, low: Column, high: Column, dims: int, farthest: bool = False) -> Column:
+    """Distance from a point to the nearest or the farthest place of a box, all given as arrays."""
+    sides = []
+    for i in range(dims):
+        x, a, b = F.get(at, F.lit(i)), F.get(low, F.lit(i)), F.get(high, F.lit(i))
+        sides.append(F.greatest(F.abs(x - a), F.abs(x - b)) if farthest else F.greatest(a - x, x - b, F.lit(0.0)))
+    return F.sqrt(sum(s * s for s in sides))
+
 
-    Returns ``q_<key>, r_<key>, dist, rank`` plus ``r_<extra>`` columns.
-    ``grid`` (default ``dims``) lists the coordinates the grid is built on;
-    distances use all ``dims``, which keeps the search exact because a
-    distance in fewer coordinates never exceeds the full distance.
+def _place(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move points of divided cells into the part they belong to; ``parent`` keeps the cell they come from."""
+    told = points.join(cuts.withColumnRenamed("cell", "divided"), F.col("cell") == F.col("divided"), "left")
+    part = F.size(F.filter("bounds", lambda b: b < F.get("at", F.col("axis"))))
+    cell = F.when(F.col("bounds").isNull(), F.col("cell")).otherwise(F.concat_ws(".", "cell", part))
+    return told.withColumn("parent", F.col("cell")).withColumn("cell", cell).drop("divided", "axis", "bounds")
+
+
+def bounded_cells(points: DataFrame, dims: int, cell_points: int = CELL_POINTS) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
+    """``points`` (with their coordinates in the array ``at``) with the ``cell`` of each, and the levels of cells.
+
+    A level has the cuts that lead to it (``cell``, ``axis``, ``bounds``) and its cells
+    (``parent``, ``cell``, ``n`` and the box ``low`` to ``high`` of its points); a cell
+    that isn't divided is its own parent. Only equal points stay together in larger cells.
     """
-    grid = list(grid or dims)
-    qs = queries.select(F.col(key).alias(f"q_{key}"), *[F.col(d).alias(f"q_{d}") for d in dims])
-    rs = refs.select(F.col(key).alias(f"r_{key}"), *[F.col(d).alias(f"r_{d}") for d in dims], *[F.col(e).alias(f"r_{e}") for e in extra])
-    size = grid_size(refs, grid, per_cell or 4.0 * (k + 1))
-    dist = _distance([f"q_{d}" for d in dims], [f"r_{d}" for d in dims])
-    order = Window.partitionBy(f"q_{key}").orderBy("dist", f"r_{key}")
-    done_parts = []
-    pending = qs
-    radius = 1
+    placed, levels = stored(points.withColumn("cell", F.lit(ROOT)).withColumn("parent", F.lit(ROOT)), "cells"), []
+    cuts = None
     while True:
-        pairs = _neighbour_pairs(pending, rs, grid, size, radius).withColumn("dist", dist)
-        if exclude_self:
-            pairs = pairs.filter(F.col(f"q_{key}") != F.col(f"r_{key}"))
-        # Cached, not checkpointed: the round's lineage is short, so a lost
-        # executor simply recomputes its part.
-        top = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).cache()
-        kth = top.groupBy(f"q_{key}").agg(F.count(F.lit(1)).alias("__found"), F.max("dist").alias("__kth"))
-        resolved = kth.filter((F.col("__found") >= k) & (F.col("__kth") <= F.lit(radius * size))).select(f"q_{key}")
-        done_parts.append(top.join(resolved, f"q_{key}", "left_semi").select(f"q_{key}", f"r_{key}", "dist", "rank", *[f"r_{e}" for e in extra]))
-        pending = pending.join(resolved, f"q_{key}", "left_anti").cache()
-        remaining = pending.count()
-        if remaining == 0:
-            break
-        if remaining <= broadcast_limit:
-            done_parts.append(_brute_force(pending, rs, key, dims, k, exclude_self, extra))
-            break
-        radius *= 2
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _brute_force(pending: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: int, exclude_self: bool, extra: Sequence[str]) -> DataFrame:
-    """Top-k for a size-checked set of queries: broadcast them, scan the references once.
-
-    Every reference partition keeps its local top-k per query in NumPy; the
-    local lists (at most k per query per partition) are merged by a ranked
-    window per query.
+        edge = lambda of: F.array(*(of(F.get("at", F.lit(i))) for i in range(dims)))
+        cells = stored(placed.groupBy("parent", "cell").agg(F.count("*").alias("n"), edge(F.min).alias("low"), edge(F.max).alias("high")), "cells")
+        levels.append((cuts, cells))
+        widths = F.zip_with("high", "low", lambda b, a: b - a)
+        full = cells.where((F.col("n") > cell_points) & (F.array_max(widths) > 0))
+        full = full.select(F.col("cell").alias("full"), "low", "high", (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("axis"))
+        if not full.head(1):
+            return placed, levels
+        along = placed.join(full, F.col("cell") == F.col("full")).withColumn("x", F.get("at", F.col("axis")))
+        shares = F.array(*(F.lit(i / CUTS) for i in range(1, CUTS)))
+        found = along.groupBy("cell", "axis").agg(F.percentile_approx("x", shares, 1000).alias("bounds"), F.min("x").alias("a"), F.max("x").alias("b"))
+        # Each part must get points: no bound at the upper end, and at least one below it.
+        below, middle = F.array_distinct(F.filter("bounds", lambda x: x < F.col("b"))), F.col("a") / 2 + F.col("b") / 2
+        bounds = F.when(F.size(below) > 0, below).otherwise(F.array(F.when(middle < F.col("b"), middle).otherwise(F.col("a"))))
+        cuts = stored(found.select("cell", "axis", bounds.alias("bounds")), "cells")
+        placed = stored(_place(placed, cuts), "cells")
+
+
+def knn(queries: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: int, exclude_self: bool = False, extra: Sequence[str] = (), cell_points: int = CELL_POINTS) -> DataFrame:
+    """The ``k`` nearest references of every query (Euclidean over ``dims``), ties by smaller key.
+
+    Returns ``q_<key>, r_<key>, dist, rank`` plus ``r_<extra>`` columns; fewer than
+    ``k`` rows a query only where there are fewer references. ``key`` must be unique
+    and no coordinate null.
     """
-    spark = pending.sparkSession
-    qdf = pending.toPandas()
-    qids = qdf[f"q_{key}"].to_numpy()
-    qx = qdf[[f"q_{d}" for d in dims]].to_numpy(dtype=np.float64)
-    bc = spark.sparkContext.broadcast((qids, qx))
-    key_type = dict(refs.dtypes)[f"r_{key}"]
-    extra_types = [f"r_{e} {dict(refs.dtypes)[f'r_{e}']}" for e in extra]
-
-    def local(batches):
-        ids, x = bc.value
-        for pdf in batches:
-            if len(pdf) == 0 or len(ids) == 0:
-                continue
-            rx = pdf[[f"r_{d}" for d in dims]].to_numpy(dtype=np.float64)
-            rid = pdf[f"r_{key}"].to_numpy()
-            d = np.sqrt(((x[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-            if exclude_self:
-                d = np.where(ids[:, None] == rid[None, :], np.inf, d)
-            take = min(k, d.shape[1])
-            idx = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :take]
-            rows = []
-            for qi in range(len(ids)):
-                for j in idx[qi]:
-                    if np.isfinite(d[qi, j]):
-                        rows.append((ids[qi], rid[j], float(d[qi, j]), *[pdf[f"r_{e}"].iloc[j] for e in extra]))
-            yield pd.DataFrame(rows, columns=[f"q_{key}", f"r_{key}", "dist", *[f"r_{e}" for e in extra]])
-
-    schema = ", ".join([f"q_{key} {key_type}", f"r_{key} {key_type}", "dist double", *extra_types])
-    cand = refs.mapInPandas(local, schema)
+    n, least = len(dims), k + exclude_self
+    at = F.array(*(F.col(d).cast("double") for d in dims)).alias("at")
+    # References at one place tie, and ties go to smaller keys, so no more than these count.
+    few = top_k_per_group(refs.select(F.col(key).alias(f"r_{key}"), at, *(F.col(e).alias(f"r_{e}") for e in extra)), ["at"], [F.col(f"r_{key}")], least)
+    placed, levels = bounded_cells(few, n, cell_points)
+    apart = lambda a, b: F.sqrt(sum((F.get(a, F.lit(i)) - F.get(b, F.lit(i))) ** 2 for i in range(n)))
+
+    # A query's neighbours are no farther than the end of any of its cells that has enough points.
+    asked = queries.select(F.col(key).alias(f"q_{key}"), at).withColumn("cell", F.lit(ROOT)).withColumn("reach", F.lit(float("inf")))
+    for cuts, cells in levels:
+        asked = asked if cuts is None else _place(asked, cuts).drop("parent")
+        boxes = cells.select(F.col("cell").alias("box"), "n", "low", "high")
+        end = F.when(F.col("n") >= least, _box_distance(F.col("at"), F.col("low"), F.col("high"), n, farthest=True))
+        asked = asked.join(boxes, F.col("cell") == F.col("box")).withColumn("reach", F.least("reach", end)).drop("box", "n", "low", "high")
+    points = placed.groupBy(F.col("cell").alias("own")).agg(F.collect_list("at").alias("points"))
+    # With a query among the references, its own distance of 0 is one of the first k + 1.
+    nearest = F.get(F.array_sort(F.transform("points", lambda p: apart(p, F.col("at")))), F.lit(least - 1))
+    asked = asked.join(points, F.col("cell") == F.col("own")).select(f"q_{key}", "at", (F.least("reach", nearest) * (1 + 1e-9)).alias("reach"))
+
+    reached = stored(asked.withColumn("cell", F.lit(ROOT)), "neighbours")
+    for _, cells in levels:
+        boxes = cells.select("parent", F.col("cell").alias("box"), "low", "high")
+        close = _box_distance(F.col("at"), F.col("low"), F.col("high"), n) <= F.col("reach")
+        reached = reached.join(boxes, (F.col("cell") == F.col("parent")) & close).select(f"q_{key}", "at", "reach", F.col("box").alias("cell"))
+    found = placed.withColumnRenamed("at", "there").drop("parent")
+    pairs = reached.join(found, (reached["cell"] == found["cell"]) & (apart(F.col("at"), F.col("there")) <= F.col("reach")))
+    pairs = pairs.withColumn("dist", apart(F.col("at"), F.col("there")))
+    if exclude_self:
+        pairs = pairs.where(F.col(f"q_{key}") != F.col(f"r_{key}"))
     order = Window.partitionBy(f"q_{key}").orderBy("dist", f"r_{key}")
-    return cand.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        f"q_{key}", f"r_{key}", "dist", "rank", *[f"r_{e}" for e in extra]
-    )
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))
 
 
 def eps_pairs(points: DataFrame, key: str, dims: Sequence[str], eps: float) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lodestar.models.clustering import dbscan, silhouette
 from lodestar.models.linear import complete_rows
 from lodestar.models.neighbors import knn
-from lodestar.operators.windows import top_k_per_group
 from lodestar.sources.tables import read_table
 
 COORDS = ["latitude", "longitude"]
@@ -52,21 +51,39 @@ def silhouette_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
 
 
 KNN_FEATURES = ["limit_balance", "pay_0", "pay_2", "bill_amt1", "pay_amt1"]
-KNN_GRID = ["limit_balance", "bill_amt1", "pay_amt1"]
 LABEL = "default_payment_next_month"
 
 
+def _scaled_by(rows: DataFrame, train: DataFrame, features: list[str]) -> DataFrame:
+    """``rows`` with ``features`` standardised by the mean and population deviation of ``train``."""
+    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features], *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
+    return rows.withColumns({c: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in features})
+
+
 def default_nearest_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Majority vote of the five nearest training accounts (standardised features, ties by smaller id)."""
-    acc = read_table(spark, root, "credit_accounts", ["id", LABEL] + KNN_FEATURES)
-    acc = complete_rows(acc, KNN_FEATURES)
-    train = acc.filter(F.col("id") % 10 < 7)
-    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in KNN_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in KNN_FEATURES]).first()
-    z = {c: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in KNN_FEATURES}
-    scaled = acc.withColumns(z)
-    # Training accounts with identical features tie, and ties go to smaller
-    # ids, so at most k of them per feature vector can ever be chosen.
-    refs = top_k_per_group(scaled.filter(F.col("id") % 10 < 7), KNN_FEATURES, [F.col("id")], k)
-    near = knn(scaled.filter(F.col("id") % 10 >= 7), refs, "id", KNN_FEATURES, k, grid=KNN_GRID, extra=[LABEL])
+    acc = complete_rows(read_table(spark, root, "credit_accounts", ["id", LABEL] + KNN_FEATURES), KNN_FEATURES)
+    training = F.col("id") % 10 < 7
+    scaled = _scaled_by(acc, acc.filter(training), KNN_FEATURES)
+    near = knn(scaled.filter(~training), scaled.filter(training), "id", KNN_FEATURES, k, extra=[LABEL])
     votes = near.groupBy(F.col("q_id").alias("id")).agg(F.sum(F.col(f"r_{LABEL}")).cast("int").alias("votes_1"))
     return votes.select("id", "votes_1", (F.col("votes_1") >= (k + 1) // 2).cast("int").alias("prediction"))
+
+
+COMPARED = ["bedrooms", "finishedsqft", "latitude", "longitude"]
+
+
+def comparable_valuation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Value held-out listings by the mean valuation of their five most similar training listings.
+
+    Similar means near in standardised bedrooms, floor area and location; equally
+    near listings count by smaller ``house_id``.
+    """
+    rows = complete_rows(read_table(spark, root, "houses", ["house_id", "zestimate"] + COMPARED), ["zestimate"] + COMPARED)
+    training = F.col("house_id") % 10 < 7
+    scaled = _scaled_by(rows, rows.filter(training), COMPARED)
+    near = knn(scaled.filter(~training), scaled.filter(training), "house_id", COMPARED, k, extra=["zestimate"])
+    return near.groupBy(F.col("q_house_id").alias("house_id")).agg(
+        F.avg("r_zestimate").alias("prediction"),
+        F.max(F.when(F.col("rank") == 1, F.col("r_house_id"))).alias("nearest_id"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,3 +97,14 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     suffix = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12] if parts else "default"
     return f"{base.rstrip('/')}/lodestar/v{STORAGE_LAYOUT}/{job}/{suffix}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    Like a checkpoint it outlives executors; besides, its columns are read as
+    needed, and the optimizer knows its true size when it chooses a join.
+    """
+    path = work_path(df.sparkSession, job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

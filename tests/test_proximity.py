@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lodestar.models.neighbors import bounded_cells, knn
 from lodestar.plans import proximity as px
 
 
@@ -114,6 +115,59 @@ def test_knn_votes_match_brute_force(spark, medium):
     assert got == want
 
 
+def test_comparable_listings_match_brute_force(spark, root):
+    rows = pd.read_parquet(os.path.join(root, "houses.parquet")).dropna(subset=["zestimate", *px.COMPARED])
+    train, test = rows[rows.house_id % 10 < 7], rows[rows.house_id % 10 >= 7]
+    mean, deviation = train[px.COMPARED].mean(), train[px.COMPARED].std(ddof=0)
+    a, b = (((part[px.COMPARED] - mean) / deviation).to_numpy() for part in (test, train))
+    d = np.sqrt(((a[:, None] - b[None]) ** 2).sum(axis=2))
+    got = px.comparable_valuation(spark, root).toPandas().set_index("house_id")
+    assert len(got) == len(test)
+    for i, house in enumerate(test.house_id):
+        # Standardised values may differ in their last digit, and with them the order of ties.
+        assert d[i][train.house_id == got.nearest_id[house]][0] == pytest.approx(d[i].min(), abs=1e-9)
+        fifth = np.sort(d[i])[4]
+        sure, tied = train.zestimate[d[i] < fifth - 1e-9], train.zestimate[abs(d[i] - fifth) <= 1e-9]
+        rest = np.sort(tied)
+        missing = 5 - len(sure)
+        assert sure.sum() + rest[:missing].sum() - 1e-3 <= 5 * got.prediction[house] <= sure.sum() + rest[len(rest) - missing :].sum() + 1e-3
+
+
+def _nearest(queries: np.ndarray, refs: np.ndarray, k: int, same: bool) -> list[list[int]]:
+    d = np.sqrt(sum((queries[:, None, i] - refs[None, :, i]) ** 2 for i in range(refs.shape[1])))
+    if same:
+        np.fill_diagonal(d, np.inf)
+    return [np.lexsort((np.arange(len(refs)), row))[: min(k, len(refs) - same)].tolist() for row in d]
+
+
+@pytest.mark.parametrize("same", [False, True])
+@pytest.mark.parametrize("kind", ["heavy", "ties", "line", "few"])
+def test_neighbours_of_uneven_points(spark, kind, same):
+    random = np.random.default_rng(7)
+    points = {
+        "heavy": np.concatenate([random.pareto(0.7, (700, 3)), [[1e9, 0, 0], [-1e9, 1, 1]]]),
+        "ties": random.integers(0, 4, (600, 2)).astype(float),  # 16 places, some 40 points each
+        "line": np.stack([np.where(np.arange(500) < 480, 3.0, -1.0), np.arange(500) % 97.0], axis=1),
+        "few": random.normal(size=(3, 2)),
+    }[kind]
+    names = [f"x{i}" for i in range(points.shape[1])]
+    frame = lambda x: spark.createDataFrame(pd.DataFrame(x, columns=names).assign(id=range(len(x))))
+    queries = points if same else np.concatenate([points[::9] + 0.25, np.full((1, len(names)), -50.0)])
+    found = knn(frame(queries), frame(points), "id", names, 5, exclude_self=same, cell_points=16).toPandas()
+    got = found.sort_values(["q_id", "rank"]).groupby("q_id").r_id.apply(list)
+    assert [got[i] for i in range(len(queries))] == _nearest(queries, points, 5, same)
+
+
+def test_cells_stay_small_and_keep_all_points(spark):
+    random = np.random.default_rng(8)
+    x = np.concatenate([random.pareto(0.6, (3000, 2)), np.full((50, 2), 1.0)])
+    points = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "id int, at array<double>")
+    placed, levels = bounded_cells(points, 2, cell_points=40)
+    cells = levels[-1][1].collect()
+    assert placed.count() == 3050 == sum(c["n"] for c in cells)
+    assert all(c["n"] <= 40 or c["low"] == c["high"] for c in cells)
+
+
 def test_dbscan_hot_location(spark):
     from lodestar.models.clustering import dbscan
 
