@@ -10,11 +10,13 @@ job rereads the data per penalty or per epoch.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -38,35 +40,56 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def moments(df: DataFrame, features: Sequence[str | Column], label: str | Column, names: Sequence[str] | None = None, intercept: bool = True) -> Moments:
-    """Gram matrix and moments of ``features`` (plus a constant) against ``label`` in one aggregation."""
-    cols = [F.col(f) if isinstance(f, str) else f for f in features]
+def _columns(features: Sequence[str | Column], names: Sequence[str] | None, intercept: bool) -> tuple[list[Column], list[str]]:
+    cols = [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
     names = list(names) if names is not None else [f if isinstance(f, str) else f"x{i}" for i, f in enumerate(features)]
-    if intercept:
-        cols = [F.lit(1.0)] + cols
-        names = ["intercept"] + names
-    y = F.col(label) if isinstance(label, str) else label
-    d = len(cols)
+    return ([F.lit(1.0)] + cols, ["intercept"] + names) if intercept else (cols, names)
+
+
+def _sums(cols: Sequence[Column], y: Column) -> list[Column]:
     exprs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy"), F.sum(y).alias("sy")]
-    for i in range(d):
-        exprs.append(F.sum(cols[i].cast("double") * y).alias(f"xy{i}"))
-        exprs.append(F.sum(cols[i].cast("double")).alias(f"sx{i}"))
-        for j in range(i, d):
-            exprs.append(F.sum(cols[i].cast("double") * cols[j].cast("double")).alias(f"g{i}_{j}"))
-    row = df.agg(*exprs).first()
-    n = int(row["n"])
+    for i, c in enumerate(cols):
+        exprs += [F.sum(c * y).alias(f"xy{i}"), F.sum(c).alias(f"sx{i}")]
+        exprs += [F.sum(c * cols[j]).alias(f"g{i}_{j}") for j in range(i, len(cols))]
+    return exprs
+
+
+def _from_sums(row: Row, names: list[str]) -> Moments:
+    d, n = len(names), int(row["n"])
     xtx = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
             xtx[i, j] = xtx[j, i] = row[f"g{i}_{j}"] or 0.0
-    xty = np.array([row[f"xy{i}"] or 0.0 for i in range(d)])
-    sx = np.array([row[f"sx{i}"] or 0.0 for i in range(d)])
+    xty, sx = (np.array([row[f"{kind}{i}"] or 0.0 for i in range(d)]) for kind in ("xy", "sx"))
     return Moments(names, xtx, xty, float(row["yy"] or 0.0), n, sx / max(n, 1), float(row["sy"] or 0.0) / max(n, 1))
 
 
+def moments(df: DataFrame, features: Sequence[str | Column], label: str | Column, names: Sequence[str] | None = None, intercept: bool = True) -> Moments:
+    """Gram matrix and moments of ``features`` (plus a constant) against ``label`` in one aggregation."""
+    cols, names = _columns(features, names, intercept)
+    return _from_sums(df.agg(*_sums(cols, F.col(label) if isinstance(label, str) else label)).first(), names)
+
+
+def moments_by(df: DataFrame, part: Column, features: Sequence[str], label: str) -> dict[int, Moments]:
+    """Moments of each of a few numbered parts of the rows, such as folds or batches, in one aggregation."""
+    cols, names = _columns(features, None, True)
+    rows = df.groupBy(part.alias("part")).agg(*_sums(cols, F.col(label))).collect()
+    return {row["part"]: _from_sums(row, names) for row in sorted(rows, key=lambda r: r["part"])}
+
+
+def total_moments(parts: Iterable[Moments]) -> Moments:
+    """Moments of several parts taken together."""
+    parts = list(parts)
+    n = sum(m.n for m in parts)
+    mean = lambda of: sum(m.n * of(m) for m in parts) / max(n, 1)
+    return Moments(parts[0].names, sum(m.xtx for m in parts), sum(m.xty for m in parts), sum(m.yty for m in parts), n, mean(lambda m: m.x_mean), mean(lambda m: m.y_mean))
+
+
 def ols(m: Moments) -> np.ndarray:
     """Coefficients of the unique least-squares solution (raises if X'X is singular)."""
-    return np.linalg.solve(m.xtx, m.xty)
+    # Columns of one length each: amounts in millions beside room counts would cost digits.
+    size = np.sqrt(np.diag(m.xtx))
+    return np.linalg.solve(m.xtx / np.outer(size, size), m.xty / size) / size
 
 
 def predict(coef: Sequence[float], features: Sequence[str | Column], intercept: bool = True) -> Column:
@@ -78,63 +101,13 @@ def predict(coef: Sequence[float], features: Sequence[str | Column], intercept:
     return out
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1 - x) / b
-
-
-def t_two_sided_p(t: float, dof: float) -> float:
-    """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
-    if math.isnan(t):
-        return float("nan")
-    return incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-def ols_inference(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Coefficients, standard errors, t values and two-sided p-values (classical OLS)."""
-    coef = ols(m)
-    p = len(coef)
-    ss_res = m.yty - 2 * coef @ m.xty + coef @ m.xtx @ coef
-    sigma2 = ss_res / (m.n - p)
-    cov = sigma2 * np.linalg.inv(m.xtx)
-    se = np.sqrt(np.diag(cov))
-    t = coef / se
-    pv = np.array([t_two_sided_p(float(x), m.n - p) for x in t])
-    return coef, se, t, pv
+def ols_inference(df: DataFrame, features: Sequence[str], label: str) -> list[tuple[str, float, float, float, float]]:
+    """Term, coefficient, standard error, t value and two-sided p-value of each term, the intercept first."""
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
+    model = LinearRegression(labelCol=label, solver="normal").fit(rows)
+    found = model.summary
+    terms = list(zip([*features, "intercept"], [*model.coefficients, model.intercept], found.coefficientStandardErrors, found.tValues, found.pValues))
+    return [(name, *map(float, values)) for name, *values in terms[-1:] + terms[:-1]]
 
 
 def standardized_problem(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,42 +132,45 @@ def ridge_standardized(m: Moments, alpha: float) -> tuple[float, np.ndarray]:
     return m.y_mean, w
 
 
-def lasso_path(m: Moments, n_alphas: int = 100, ratio: float = 1e-3, tol: float = 1e-13, max_iter: int = 200000):
-    """Lasso coefficients (objective ||yc - Zw||^2 / 2n + alpha |w|_1) over a log-spaced path.
+def coordinate_descent(gram: np.ndarray, moment: np.ndarray, start: np.ndarray, l1: float, l2: float = 0.0, tol: float = 1e-13, max_iter: int = 200_000) -> np.ndarray:
+    """Minimiser of w'Gw / 2 - c'w + l1 |w|_1 + l2 |w|^2 / 2, one coefficient at a time.
 
-    Coordinate descent on the standardised Gram matrix, warm-started
-    along the path and run to a tight tolerance so each step reports the
-    unique minimiser.
+    Raises if the coefficients still move after ``max_iter`` sweeps.
     """
+    rows, c, w = gram.tolist(), moment.tolist(), start.tolist()
+    for _ in range(max_iter):
+        biggest = 0.0
+        for j, row in enumerate(rows):
+            rho = c[j] - sum(g * x for g, x in zip(row, w)) + row[j] * w[j]
+            new = math.copysign(max(abs(rho) - l1, 0.0), rho) / (row[j] + l2)
+            biggest = max(biggest, abs(new - w[j]))
+            w[j] = new
+        if biggest <= tol * max(1.0, *map(abs, w)):
+            return np.array(w)
+    raise ArithmeticError(f"coefficients still move by {biggest} after {max_iter} sweeps")
+
+
+def lasso_path(m: Moments, n_alphas: int = 100, ratio: float = 1e-3) -> list[tuple[float, np.ndarray]]:
+    """Lasso coefficients (objective ||yc - Zw||^2 / 2n + alpha |w|_1) over a log-spaced path, each started from the last."""
     zz, zy, _, _ = standardized_problem(m)
-    n = m.n
-    a = zz / n
-    c = zy / n
-    alpha_max = float(np.max(np.abs(c)))
-    alphas = np.logspace(math.log10(alpha_max), math.log10(alpha_max * ratio), n_alphas)
-    d = len(c)
-    w = [0.0] * d
-    rows = [list(map(float, a[j])) for j in range(d)]
-    diag = [float(a[j, j]) for j in range(d)]
-    cc = [float(x) for x in c]
-    out = []
-    for alpha in alphas:
-        alpha = float(alpha)
-        for _ in range(max_iter):
-            biggest = 0.0
-            for j in range(d):
-                rj = rows[j]
-                rho = cc[j] - sum(rj[i] * w[i] for i in range(d)) + diag[j] * w[j]
-                new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / diag[j]
-                change = abs(new - w[j])
-                biggest = change if change > biggest else biggest
-                w[j] = new
-            if biggest <= tol * max(1.0, max(abs(x) for x in w)):
-                break
-        out.append((alpha, np.array(w)))
+    highest = float(np.max(np.abs(zy / m.n)))
+    w, out = np.zeros(len(zy)), []
+    for alpha in np.logspace(math.log10(highest), math.log10(highest * ratio), n_alphas):
+        w = coordinate_descent(zz / m.n, zy / m.n, w, float(alpha))
+        out.append((float(alpha), w))
     return out
 
 
+def elastic_net(m: Moments, alpha: float, l1_share: float) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients on standardised features under a mixed absolute and squared penalty.
+
+    Minimises ||y - b - Zw||^2 / 2n + alpha (l1_share |w|_1 + (1 - l1_share) |w|^2 / 2);
+    the intercept isn't penalised, so it is the label's mean.
+    """
+    zz, zy, _, _ = standardized_problem(m)
+    return m.y_mean, coordinate_descent(zz / m.n, zy / m.n, np.zeros(len(zy)), alpha * l1_share, alpha * (1 - l1_share))
+
+
 def gradient_descent(m: Moments, rule: str = "batch", rate: float = 0.05, epochs: int = 50, beta: float = 0.3, decay: float = 0.99, eps: float = 1e-8):
     """Full-batch updates of J = ||Xw - y||^2 / 2n from zero weights; yields (epoch, cost, w).
 
@@ -231,6 +207,19 @@ def gradient_descent(m: Moments, rule: str = "batch", rate: float = 0.05, epochs
         yield epoch, cost(w), w.copy()
 
 
+def minibatch_descent(batches: Sequence[Moments], rate: float, epochs: int) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Stochastic gradient steps from zero weights, one for each batch in order; yields (epoch, cost over all rows, weights).
+
+    A batch's mean gradient is a function of its moments, so the rows are read once
+    for any number of epochs.
+    """
+    whole, w = total_moments(batches), np.zeros(len(batches[0].xty))
+    for epoch in range(1, epochs + 1):
+        for m in batches:
+            w = w - rate * (m.xtx @ w - m.xty) / m.n
+        yield epoch, float((w @ whole.xtx @ w - 2 * w @ whole.xty + whole.yty) / (2 * whole.n)), w
+
+
 def principal_axes(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues (descending) and unit eigenvectors as columns, each signed so its largest loading is positive."""
     vals, vecs = np.linalg.eigh(cov)

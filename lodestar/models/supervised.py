@@ -10,6 +10,7 @@ kernel with a linear model instead of an n x n kernel matrix.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -168,5 +169,7 @@ def epsilon_svr(
         beta = new
         if done:
             break
+    else:
+        warnings.warn(f"weights of the epsilon-insensitive fit still moved after {iterations} steps", stacklevel=2)
     z.unpersist()
     return beta[1:], float(beta[0]), mu, sd, my, sy

@@ -60,9 +60,7 @@ def house_value_regression(spark: SparkSession, root: str, degree: int = 1) -> D
 
 def coefficient_significance(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients with classical standard errors, t statistics and two-sided p-values."""
-    m = lin.moments(_value_rows(spark, root), VALUE_FEATURES, LABEL)
-    coef, se, t, p = lin.ols_inference(m)
-    rows = [(n, float(c), float(s), float(tv), float(pv)) for n, c, s, tv, pv in zip(m.names, coef, se, t, p)]
+    rows = lin.ols_inference(_value_rows(spark, root), VALUE_FEATURES, LABEL)
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, t_value double, p_value double")
 
 

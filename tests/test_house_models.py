@@ -76,13 +76,13 @@ def test_coefficient_significance_standard_errors(spark, root):
     assert ((got.p_value >= 0) & (got.p_value <= 1)).all()
 
 
-def test_t_distribution_p_values():
-    from lodestar.models.linear import t_two_sided_p
+def test_p_values_of_a_known_line(spark):
+    from lodestar.models.linear import ols_inference
 
-    # Reference values of the two-sided Student t tail.
-    assert t_two_sided_p(2.0, 10) == pytest.approx(0.0733880, abs=1e-6)
-    assert t_two_sided_p(1.96, 1e6) == pytest.approx(0.0499958, abs=1e-5)
-    assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
+    # The two-sided tail of Student's t with 2 degrees of freedom is 1 - t / sqrt(2 + t^2).
+    rows = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.0, 2.0), (4.0, 5.0)], "x double, y double")
+    (_, _, _, _, _), (_, slope, _, t, p) = ols_inference(rows, ["x"], "y")
+    assert slope == pytest.approx(1.1) and p == pytest.approx(1 - t / np.sqrt(2 + t * t))
 
 
 def test_gradient_regression_batch_rule(spark, root):
