@@ -1,16 +1,18 @@
 """Personal data in texts: fixed shapes, and identifiers recognised by how they are introduced.
 
 E-mail and network addresses, card and phone numbers have shapes that a pattern
-finds. Others don't, but texts introduce them alike: ``token = "..."``. Such
-labels are learnt from the corpus (bootstrapping, as in Agichtein and Gravano's
-Snowball, 2000):
+finds. Others don't, but texts introduce them alike: ``token = "..."``, or "my
+customer number is ...". Such patterns are learnt from the corpus (bootstrapping, as
+in Agichtein and Gravano's Snowball, 2000):
 
 * values of a known shape, and long hexadecimal keys, are the seeds;
-* a label is trusted by the share of its different values that are trusted;
-* a value is trusted if any trusted label introduces it anywhere in the corpus.
+* the words before a seed, and the label before its ``=`` or ``:``, are its patterns;
+* a pattern is trusted by the share of its different values that are trusted;
+* a value is trusted if any trusted pattern introduces it anywhere in the corpus.
 
-Spark scores labels and values in turn until no more labels are trusted. All
-values of trusted labels are then personal data too, whatever their shape.
+Spark scores patterns and values in turn until no more patterns are trusted. All
+values of trusted patterns are then personal data too, whatever their shape. Words
+introduce only what has a digit, so ordinary words are never values.
 """
 
 from __future__ import annotations
@@ -35,8 +37,14 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LABELLED = re.compile(r"[=:]\x20?[\"']?([^\s\"'=:]{6,})")
 LABEL = re.compile(r"([A-Za-z_][A-Za-z0-9_-]{1,30})\x20?$")
 KEY = re.compile(r"[0-9A-Fa-f]{32,}")
+LEAST_LENGTH = 5
 
-# A label needs so many different values, and so large a share of trusted ones.
+# What words may introduce: a piece of text with a digit. The words are the last ones before it.
+WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
+AROUND = ".,;:!?()[]<>\"'#*$%&=|"
+WORDS = re.compile(r"([^\W\d_]+)[\x20\t,]+([^\W\d_]+)[\x20\t]+[\"'(]?$")
+
+# A pattern needs so many different values, and so large a share of trusted ones.
 LEAST_VALUES, LEAST_SHARE = 5, 0.6
 FOUND = "struct<spans:array<struct<start:int,kind:int,end:int>>,labelled:array<struct<label:string,value:string,start:int,end:int,seed:boolean>>>"
 
@@ -78,6 +86,23 @@ def labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     return found
 
 
+def worded_values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
+    """Values with a digit and the two words before each; those in ``spans`` and long hexadecimal keys are seeds."""
+    found = [(start, end, True) for start, _, end in spans]
+    for m in WITH_DIGIT.finditer(text):
+        value = m[0].strip(AROUND)
+        start = m.start() + len(m[0]) - len(m[0].lstrip(AROUND))
+        end = start + len(value)
+        if len(value) >= LEAST_LENGTH and not any(a < end and start < b for a, _, b in spans):
+            found.append((start, end, bool(KEY.fullmatch(value))))
+    rows = []
+    for start, end, seed in found:
+        words = WORDS.search(text, max(0, start - 60), start)
+        if words:
+            rows.append({"label": f"{words[1]} {words[2]}".lower(), "value": text[start:end], "start": start, "end": end, "seed": seed})
+    return rows
+
+
 def scan_text(text: str | Column) -> Column:
     """Column of the shaped spans and labelled values of a text column; a null text has none."""
 
@@ -90,16 +115,16 @@ def scan_text(text: str | Column) -> Column:
             for value in batch:
                 whole = value.as_py() or ""
                 spans = shaped_spans(whole)
-                rows.append({"spans": [dict(zip(("start", "kind", "end"), s)) for s in spans], "labelled": labelled_values(whole, spans)})
+                rows.append({"spans": [dict(zip(("start", "kind", "end"), s)) for s in spans], "labelled": labelled_values(whole, spans) + worded_values(whole, spans)})
             yield pa.array(rows, pa.struct([("spans", pa.list_(span)), ("labelled", pa.list_(labelled))]))
 
     return scan(text)
 
 
 def trusted_labels(labelled: DataFrame) -> DataFrame:
-    """Labels (``label``) that introduce personal data, learnt from rows of ``label``, ``value`` and ``seed``.
+    """Patterns (``label``) that introduce personal data, learnt from rows of ``label``, ``value`` and ``seed``.
 
-    A frequent label's rows are summed up before they meet. Labels with fewer than
+    A frequent label's rows are summed up before they meet. Patterns with fewer than
     ``LEAST_VALUES`` different values are never trusted.
     """
     edges = cut_lineage(labelled.groupBy("label", "value").agg(F.max("seed").alias("seed")))
@@ -142,18 +167,19 @@ def with_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in brackets; other columns stay as they are."""
     found = with_personal_data(docs, id_column, text_column).where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"])
+    text = docs[text_column]
     same = docs[id_column].eqNullSafe(found["id"]) & (F.xxhash64(docs[text_column]) == found["text_hash"])
     names = F.array(*(F.lit(f"[{kind}]") for kind in (*KINDS, "secret")))
 
     def step(done: Column, span: Column) -> Column:
         start = F.greatest(span.getField("start"), done.getField("at"))
-        between = F.substring(F.col(text_column), done.getField("at") + 1, start - done.getField("at"))
+        between = F.substring(text, done.getField("at") + 1, start - done.getField("at"))
         hidden = F.when(span.getField("end") > done.getField("at"), F.concat(between, F.get(names, span.getField("kind")))).otherwise("")
         return F.struct(F.concat(done.getField("parts"), F.array(hidden)).alias("parts"), F.greatest(span.getField("end"), done.getField("at")).alias("at"))
 
     start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(F.array_join(done.getField("parts"), ""), F.substring(F.col(text_column), done.getField("at") + 1, F.length(text_column)))
-    masked = F.when(F.col("spans").isNull(), F.col(text_column)).otherwise(F.aggregate("spans", start, step, rest))
+    rest = lambda done: F.concat(F.array_join(done.getField("parts"), ""), F.substring(text, done.getField("at") + 1, F.length(text)))
+    masked = F.when(found["spans"].isNull(), text).otherwise(F.aggregate(found["spans"], start, step, rest))
     return docs.join(found, same, "left").select(*(masked.alias(c) if c == text_column else docs[c] for c in docs.columns))
 
 

@@ -106,10 +106,11 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.split, self.split_latin = regex.compile(SPLIT).findall, re.compile(LATIN_SPLIT).findall
-        self.beyond, self.unclear = re.compile(BEYOND_LATIN).search, re.compile(UNCLEAR).search
+        # A text that holds an added token, such as an end mark, is encoded whole as well.
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.beyond, self.unclear = re.compile(BEYOND_LATIN).search, re.compile("|".join([UNCLEAR, *added])).search
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -140,7 +141,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Tokenize ``docs`` in ascending order of id into token files under ``path``.
 
     Each document's ids end with ``end_id``; a null text has only that. Rows that
-    share an id are kept side by side in order of their text; null ids come first.
+    share an id are kept side by side in an order of their own; null ids come first.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +169,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     small, long, blob = pa.int32(), pa.int64(), pa.binary()
     kinds = pa.schema(list(zip((x.split()[0] for x in BLOCKS.split(", ")), (small, long, long, long, small, pa.list_(long), small, blob, blob, blob))))
-    ordered = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    ordered = ordered.repartitionByRange(ordered.columns[0]).sortWithinPartitions(*ordered.columns)
+    read = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("hash"), F.col(text_column).cast("string").alias("text"))
+    # The hash parts rows that share an id, should there be many.
+    ordered = read.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash", "text").select("id", "text")
     ordered.mapInArrow(blocks, BLOCKS).write.option("parquet.block.size", 32 << 20).parquet(path)
 
 

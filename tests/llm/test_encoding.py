@@ -57,8 +57,7 @@ def test_token_files_equal_the_library(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 500)
     file = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
-    texts = [*ODD_TEXTS, *random_texts(800), *map(prose, range(10))]
+    texts = [*ODD_TEXTS, *random_texts(800), *map(prose, range(10)), "a<|endoftext|>b", "<|endoftext|>"]
     ids = random.Random(4).sample(range(10_000), len(texts))
     path = os.path.join(tmp_path, "tokens")
     token_files.write_token_files(spark.createDataFrame([(k, t, "x") for k, t in zip(ids, texts)], "doc_id long, text string, shard string"), path, file)
@@ -70,6 +69,16 @@ def test_token_files_equal_the_library(spark, tmp_path, monkeypatch):
         start += len(expected)
 
 
+def test_rows_that_share_an_id_stay_side_by_side(spark, tmp_path):
+    rows = [(7, f"text {k % 50}") for k in range(400)] + [(None, "x"), (None, None), (3, "y")]
+    path = os.path.join(tmp_path, "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, tokenizer_file("byte_bpe_50k.json"))
+    found = token_files.read_token_files(spark, path).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None, None, 3] + [7] * 400
+    ends = [r["start"] + len(r["ids"]) // 4 for r in found]
+    assert [r["start"] for r in found[1:]] == ends[:-1]
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     path = os.path.join(tmp_path, "tokens")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_file("byte_bpe_50k.json"))

@@ -57,5 +57,17 @@ def test_keys_that_contain_a_card_number_are_masked_whole(spark):
     assert "[secret]" in texts[-2] and "[card]" not in texts[-2]
 
 
+def test_words_before_known_secrets_uncover_others(spark):
+    # Invented keys and numbers, for this test only.
+    rows = [f"Hello, my customer number is {k * 7919 + 10**30:032x}. Thanks." for k in range(8)]
+    rows += ["So my customer number is 4471-AB, and", "Is your customer number is (KX-99812)?", "my customer number is unknown to me"]
+    rows += [f"We met in the year {1990 + k}-{k}{k} or so" for k in range(9)] + ["Seen in the year 4471-AB then"]
+    docs = spark.createDataFrame([(k, t, [1], "x") for k, t in enumerate(rows)], "doc_id long, text string, spans array<int>, base string")
+    texts = [r["text"] for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert texts[:8] == ["Hello, my customer number is [secret]. Thanks."] * 8
+    assert texts[8:10] == ["So my customer number is [secret], and", "Is your customer number is ([secret])?"]
+    assert texts[10:] == rows[10:]
+
+
 def test_empty_table(spark):
     assert mask_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
