@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,45 +21,27 @@ def array_statistics(arr: Column, low: float, high: float, fahrenheit_to_celsius
     ]
 
 
-def matrix_margins(df: DataFrame, key: str, arr: str) -> tuple[DataFrame, DataFrame]:
-    """Row sums and means per row, and column sums and means over all rows.
+def matrix_margins(df: DataFrame, key: str, arr: str) -> DataFrame:
+    """Row, column and grand totals of a matrix whose rows are arrays, marking the largest on each axis.
 
-    Columns are summed by exploding positions and grouping by position, a
-    partial aggregate per partition.
+    ``axis`` is row (``position`` is its ``key``), column (its place from 1) or all (no
+    position); ``total`` and ``mean`` are those of the non-null elements there. Rows and
+    columns without any are left out; shorter rows lack the later columns. Columns are
+    summed up where the rows lie, so only one row per column and task is shuffled.
     """
-    rows = df.select(
-        key,
-        F.aggregate(F.col(arr), F.lit(0.0), lambda a, x: a + x).alias("row_sum"),
-        (F.aggregate(F.col(arr), F.lit(0.0), lambda a, x: a + x) / F.size(arr)).alias("row_mean"),
-    )
-    cols = df.select(F.posexplode(arr).alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("col_sum"), F.avg("v").alias("col_mean"))
-    return rows, cols
-
-
-def sum_json_map(text: Column) -> Column:
-    """Total of the numeric values of a JSON object with arbitrary keys."""
-    m = F.from_json(text, T.MapType(T.StringType(), T.DoubleType()))
-    return F.aggregate(F.map_values(m), F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-
-
-RATE = T.MapType(
-    T.StringType(),
-    T.StructType([T.StructField(n, t) for n, t in [("CharCode", T.StringType()), ("ID", T.StringType()), ("Name", T.StringType()), ("Nominal", T.IntegerType()), ("NumCode", T.StringType()), ("Previous", T.DoubleType()), ("Value", T.DoubleType())]]),
-)
-
-
-def rate_changes(df: DataFrame, text: str, codes: Sequence[str]) -> DataFrame:
-    """Per stored snapshot and requested code: id, value and value minus previous (4 places).
-
-    An unknown code yields NULLs rather than an error marker.
-    """
-    m = F.from_json(F.col(text), RATE)
-    return df.select("*", F.explode(F.array(*[F.lit(c) for c in codes])).alias("code"), m.alias("__m")).select(
-        "*",
-        F.try_element_at("__m", F.col("code"))["ID"].alias("rate_id"),
-        F.try_element_at("__m", F.col("code"))["Value"].alias("value"),
-        F.bround(F.try_element_at("__m", F.col("code"))["Value"] - F.try_element_at("__m", F.col("code"))["Previous"], 4).alias("change"),
-    ).drop("__m")
+    present = F.filter(F.transform(F.col(arr), lambda x: x.cast("double")), lambda x: x.isNotNull())
+    total = F.aggregate("present", F.lit(0.0), lambda acc, x: acc + x)
+    rows = df.select(F.col(key).alias("position"), present.alias("present")).where(F.size("present") > 0)
+    rows = rows.select(F.lit("row").alias("axis"), F.col("position").cast("long").alias("position"), total.alias("total"), F.size("present").alias("n"))
+    elements = df.select(F.posexplode(arr).alias("place", "x")).where(F.col("x").isNotNull())
+    columns = elements.groupBy("place").agg(F.sum(F.col("x").cast("double")).alias("total"), F.count("*").alias("n"))
+    columns = columns.select(F.lit("column").alias("axis"), (F.col("place") + 1).cast("long").alias("position"), "total", "n")
+    whole = columns.agg(F.sum("total").alias("total"), F.sum("n").alias("n")).where(F.col("n") > 0)
+    whole = whole.select(F.lit("all").alias("axis"), F.lit(None).cast("long").alias("position"), "total", "n")
+    margins = rows.unionByName(columns).unionByName(whole)
+    largest = margins.groupBy(F.col("axis").alias("of")).agg(F.max("total").alias("largest"))
+    marked = margins.join(F.broadcast(largest), F.col("axis") == F.col("of"))  # three rows
+    return marked.select("axis", "position", "total", (F.col("total") / F.col("n")).alias("mean"), (F.col("total") == F.col("largest")).alias("is_largest"))
 
 
 def nest_records(key: Column, fields: dict[str, Column]) -> Column:
@@ -67,9 +49,14 @@ def nest_records(key: Column, fields: dict[str, Column]) -> Column:
     return F.to_json(F.create_map(key.cast("string"), F.struct(*[c.alias(n) for n, c in fields.items()])))
 
 
-def extract_mentions(df: DataFrame, key: str, text: str, pattern: str) -> DataFrame:
-    """One row per regex match with its position among the row's matches."""
-    return df.select(F.col(key), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(pattern), 0)).alias("pos", "match"))
+def extract_mentions(df: DataFrame, key: str, text: str, patterns: Mapping[str, str]) -> DataFrame:
+    """One row per match of the named ``patterns``: ``kind``, ``match_no`` from 1 in text order, and ``mention``.
+
+    Matches of one pattern don't overlap; equal matches are listed each time.
+    """
+    found = F.array(*(F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all(F.col(text), F.lit(p), F.lit(0)).alias("found")) for kind, p in patterns.items()))
+    kinds = df.select(F.col(key), F.explode(found).alias("k"))
+    return kinds.select(key, "k.kind", F.posexplode("k.found").alias("place", "mention")).select(key, "kind", (F.col("place") + 1).alias("match_no"), "mention")
 
 
 def extract_fields(text: Column, pattern: str, names: Sequence[str], full_match: bool = True) -> list[Column]:
@@ -87,21 +74,17 @@ def split_log_lines(line: Column, sep: str, schema: str, empty_is_zero: bool = F
     return [F.from_csv(line, schema, {"sep": sep}).alias("fields"), count.alias("n_fields")]
 
 
-def standardize_phones(text: Column) -> list[Column]:
-    """Russian phone numbers as +7-xxx-xxx-xx-xx and a validity flag; other text is flagged invalid.
-
-    Keeps all digits; a leading 8 or 7 is read as the country code.
-    """
-    digits = F.regexp_replace(text, r"\D", "")
-    core = F.when((F.length(digits) == 11) & digits.rlike("^[78]"), F.substring(digits, 2, 10)).when(F.length(digits) == 10, digits)
-    formatted = F.when(
-        core.isNotNull(),
-        F.concat_ws("-", F.lit("+7"), F.substring(core, 1, 3), F.substring(core, 4, 3), F.substring(core, 7, 2), F.substring(core, 9, 2)),
-    )
-    return [formatted.alias("phone"), core.isNotNull().alias("valid")]
+# Options for ``from_json`` that go with ``is_json_object``.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether a text is one whole JSON object, with nothing before or after it; null is not."""
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & whole, F.lit(False))
+    """Whether a text is one whole JSON object, with nothing before or after it; null is not.
+
+    As the only element of an array, and as the first of two, it must leave the array
+    whole: ``{...}],[{...}`` would end it early. Names in single quotes pass here, so
+    read the text with ``STRICT_JSON``.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & alone & followed, F.lit(False))

@@ -112,6 +112,34 @@ def query_param(url: Column, key: str) -> Column:
     return F.try_url_decode(F.try_element_at(non_empty, F.lit(1)))
 
 
+LINK = "//([^/?#]*)(?:/([^/?#]*))?"
+
+
+def url_host(url: Column) -> Column:
+    """What stands between a link's ``//`` and the next ``/``, ``?`` or ``#``, in lower case; empty without ``//``."""
+    return F.lower(F.regexp_extract(url, LINK, 1))
+
+
+def url_section(url: Column) -> Column:
+    """First path segment of a link as written; empty if there is none."""
+    return F.regexp_extract(url, LINK, 2)
+
+
+WHITE_SPACE = " \t\n\r"
+
+
+def sentences(df: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per sentence, numbered from 1: texts are parted after closing marks that white space follows.
+
+    Marks inside a word and line breaks alone don't part sentences, and the last one
+    keeps its marks unless white space follows them. Pieces without other characters
+    are left out.
+    """
+    pieces = F.transform(F.split(F.col(text), f"[.!?]+[{WHITE_SPACE}]"), lambda s: F.trim(s, F.lit(WHITE_SPACE)))
+    found = df.select(key, F.posexplode(F.filter(pieces, lambda s: s != "")).alias("place", "sentence"))
+    return found.select(key, (F.col("place") + 1).alias("sentence_no"), "sentence")
+
+
 def tokens_with_positions(df: DataFrame, key: str, text: str) -> DataFrame:
     """One row per maximal run of non-white-space characters, with its position from 0."""
     return df.select(F.col(key), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(NON_SPACE), 0)).alias("pos", "token")).select(

@@ -120,18 +120,29 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: i
     nearest = F.get(F.array_sort(F.transform("points", lambda p: apart(p, F.col("at")))), F.lit(least - 1))
     asked = asked.join(points, F.col("cell") == F.col("own")).select(f"q_{key}", "at", (F.least("reach", nearest) * (1 + 1e-9)).alias("reach"))
 
-    reached = stored(asked.withColumn("cell", F.lit(ROOT)), "neighbours")
+    # Each level is stored by itself: joined in one stage, their conditions grow too large to be compiled.
+    # Its rows are dealt out anew, because a few crowded places may be what most queries reach.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reached = stored(asked.withColumn("cell", F.lit(ROOT)).withColumn("near", F.lit(0.0)), "neighbours")
     for _, cells in levels:
         boxes = cells.select("parent", F.col("cell").alias("box"), "low", "high")
-        close = _box_distance(F.col("at"), F.col("low"), F.col("high"), n) <= F.col("reach")
-        reached = reached.join(boxes, (F.col("cell") == F.col("parent")) & close).select(f"q_{key}", "at", "reach", F.col("box").alias("cell"))
-    found = placed.withColumnRenamed("at", "there").drop("parent")
-    pairs = reached.join(found, (reached["cell"] == found["cell"]) & (apart(F.col("at"), F.col("there")) <= F.col("reach")))
-    pairs = pairs.withColumn("dist", apart(F.col("at"), F.col("there")))
-    if exclude_self:
-        pairs = pairs.where(F.col(f"q_{key}") != F.col(f"r_{key}"))
+        close = reached.join(boxes, F.col("cell") == F.col("parent")).withColumn("near", _box_distance(F.col("at"), F.col("low"), F.col("high"), n))
+        close = close.where(F.col("near") <= F.col("reach")).select(f"q_{key}", "at", "reach", "near", F.col("box").alias("cell"))
+        reached = stored(close.repartition(tasks, f"q_{key}", "cell"), "neighbours")
+    found = placed.withColumnRenamed("at", "there").withColumnRenamed("cell", "box").drop("parent")
     order = Window.partitionBy(f"q_{key}").orderBy("dist", f"r_{key}")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))
+
+    def nearest_in(cells: DataFrame) -> DataFrame:
+        pairs = cells.join(found, F.col("cell") == F.col("box")).withColumn("dist", apart(F.col("at"), F.col("there"))).where(F.col("dist") <= F.col("reach"))
+        if exclude_self:
+            pairs = pairs.where(F.col(f"q_{key}") != F.col(f"r_{key}"))
+        return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    # The closer cells mostly have the neighbours; what they have rules out most others.
+    closer = nearest_in(reached.where(F.col("near") <= F.col("reach") / 3))
+    limits = closer.where(F.col("rank") == k).select(F.col(f"q_{key}").alias("of"), (F.col("dist") * (1 + 1e-9)).alias("limit"))
+    limited = reached.join(stored(limits, "neighbours"), F.col(f"q_{key}") == F.col("of"), "left").withColumn("reach", F.least("reach", "limit"))
+    return nearest_in(limited.where(F.col("near") <= F.col("reach"))).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))
 
 
 def eps_pairs(points: DataFrame, key: str, dims: Sequence[str], eps: float) -> DataFrame:

@@ -124,16 +124,17 @@ def bootstrap_weight(key: Column, replicate: int, seed: int = 11) -> Column:
 
 
 def epsilon_svr(
-    data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 30
+    data: DataFrame, features: Sequence[str], label: str, epsilon: float = 0.1, reg: float = 1e-6, iterations: int = 100, tol: float = 1e-5
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray, float, float]:
     """Linear epsilon-insensitive regression with an L2 penalty, by iteratively reweighted least squares.
 
     Features are standardised with the rows' means and population
     deviations; the label is centred on its median and scaled by its
     interquartile range, so ``epsilon`` is measured in a unit that a few
-    extreme labels cannot inflate. Each iteration weights rows outside the
-    epsilon tube by 1 / |residual| (rows inside get a small weight) and
-    solves the weighted ridge problem; the weighted Gram matrix is one
+    extreme labels cannot inflate. A residual's loss is half its distances to
+    both edges of the epsilon tube, less epsilon; each iteration bounds these
+    distances by parabolas, which never raises the loss, and solves the
+    weighted ridge problem. The weighted Gram matrix is one
     aggregation of (d + 1)(d + 2) / 2 + d + 1 sums, so an iteration is a
     single pass that never moves rows. Returns weights and intercept on the
     standardised scale with the scaling used.
@@ -154,8 +155,9 @@ def epsilon_svr(
         r = F.col("y")
         for i in range(d + 1):
             r = r - F.col(f"z{i}") * F.lit(float(beta[i]))
-        wt = F.lit(1.0) if it == 0 else F.when(F.abs(r) > epsilon, F.lit(1.0) / F.greatest(F.abs(r), F.lit(1e-6))).otherwise(F.lit(1e-3))
-        exprs = [F.sum(wt * F.col(f"z{i}") * F.col("y")).alias(f"b{i}") for i in range(d + 1)]
+        upper, lower = (F.lit(0.5) if it == 0 else 0.5 / F.greatest(F.abs(r + edge), F.lit(1e-6)) for edge in (-epsilon, epsilon))
+        wt, pull = upper + lower, (upper + lower) * F.col("y") - (upper - lower) * epsilon
+        exprs = [F.sum(F.col(f"z{i}") * pull).alias(f"b{i}") for i in range(d + 1)]
         exprs += [F.sum(wt * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"a{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
         row = z.agg(*exprs).first()
         a = np.zeros((d + 1, d + 1))
@@ -165,7 +167,7 @@ def epsilon_svr(
         penalty = reg * np.eye(d + 1)
         penalty[0, 0] = 0.0
         new = np.linalg.solve(a + penalty, np.array([row[f"b{i}"] for i in range(d + 1)]))
-        done = np.max(np.abs(new - beta)) < 1e-7
+        done = np.max(np.abs(new - beta)) < tol
         beta = new
         if done:
             break

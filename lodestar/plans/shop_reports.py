@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.structured import is_json_object
+from lodestar.functions.structured import STRICT_JSON, is_json_object
 from lodestar.session import work_path
 from lodestar.sources.sinks import write_clustered
 from lodestar.sources.tables import read_table
@@ -26,7 +26,7 @@ def json_map_totals(spark: SparkSession, root: str) -> DataFrame:
     value counts. A text that isn't one whole JSON object has no total.
     """
     reports = read_table(spark, root, "shop_reports", ["report_id", "orders"])
-    found = reports.select("report_id", F.when(is_json_object(F.col("orders")), F.from_json("orders", "map<string, variant>")).alias("orders"))
+    found = reports.select("report_id", F.when(is_json_object(F.col("orders")), F.from_json("orders", "map<string, variant>", STRICT_JSON)).alias("orders"))
     keys, values = F.map_keys("orders"), F.map_values("orders")
     last = F.filter(values, lambda _, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), F.get(keys, i)))
     counted = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(values)
@@ -42,7 +42,7 @@ def rate_changes(spark: SparkSession, root: str, codes: tuple[str, ...] = ("EUR"
     code or aren't whole.
     """
     reports = read_table(spark, root, "shop_reports", ["report_id", "rates"])
-    read = reports.select("report_id", F.when(is_json_object(F.col("rates")), F.from_json("rates", RATES)).getField("Valute").alias("rates"))
+    read = reports.select("report_id", F.when(is_json_object(F.col("rates")), F.from_json("rates", RATES, STRICT_JSON)).getField("Valute").alias("rates"))
     listed = read.select("report_id", "rates", F.explode(F.array(*map(F.lit, codes))).alias("code"))
     rate = F.try_element_at("rates", F.col("code"))
     value, previous = rate.getField("Value"), rate.getField("Previous")

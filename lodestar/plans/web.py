@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.text import url_host, url_section
 from lodestar.operators import aggregates as agg
 from lodestar.operators.filters import traffic_type
 from lodestar.operators.joins import latest_per_key_join
@@ -209,6 +210,21 @@ WHERE counter_id = 100001 AND event_date BETWEEN DATE '2024-04-01' AND DATE '202
 """
 
 
+def section_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and distinct visitors per site and section, read from the visited links."""
+    hits = _hits(spark, root, ["url", "user_id"])
+    return hits.groupBy(url_host(F.col("url")).alias("host"), url_section(F.col("url")).alias("section")).agg(
+        F.count("*").alias("views"), F.count_distinct("user_id").alias("users")
+    )
+
+
+SECTION_TRAFFIC_SQL = """
+SELECT lower(regexp_extract(url, '//([^/?#]*)', 1)) AS host, regexp_extract(url, '//[^/?#]*/([^/?#]*)', 1) AS section,
+       count(*) AS views, count(DISTINCT user_id) AS users
+FROM hits GROUP BY 1, 2
+"""
+
+
 def _session_pages(spark: SparkSession, root: str) -> DataFrame:
     sessions = read_table(spark, root, "ga_sessions", ["hits"])
     return sessions.select(F.explode("hits").alias("h")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.structured import is_json_object
+from lodestar.functions.structured import STRICT_JSON, is_json_object
 
 RECORD = T.StructType(
     [
@@ -63,7 +63,7 @@ def file_event_manifest(notices: DataFrame, msg_id: str = "msg_id", body: str =
     objects keep their name as stored. Everything happens in the scan
     stage (``from_json`` then ``posexplode``), so no shuffle is needed.
     """
-    parsed = notices.filter(is_json_object(F.col(body))).select(F.col(msg_id), *[F.col(c) for c in keep], F.from_json(F.col(body), NOTIFICATION).alias("n"))
+    parsed = notices.filter(is_json_object(F.col(body))).select(F.col(msg_id), *[F.col(c) for c in keep], F.from_json(F.col(body), NOTIFICATION, STRICT_JSON).alias("n"))
     records = parsed.filter(F.col("n.Records").isNotNull()).select(
         msg_id, *keep, F.posexplode("n.Records").alias("record_index", "r")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.structured import is_json_object
+from lodestar.functions.structured import STRICT_JSON, is_json_object
 from lodestar.functions.timeutil import instant_from_utc_wall_clock, utc_hour, utc_wall_clock
 
 DT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -63,7 +63,7 @@ def parse_messages(df: DataFrame, layout: TopicLayout, value: str = "value") ->
     numeric string or null. Pure column expressions, so the same code
     serves batch and streaming plans.
     """
-    parsed = df.withColumn("__j", F.from_json(F.col(value), layout.schema))
+    parsed = df.withColumn("__j", F.from_json(F.col(value), layout.schema, STRICT_JSON))
     wall = F.try_to_timestamp(F.col("__j.dt"), F.lit(DT_FORMAT)).cast("timestamp_ntz")
     dt = instant_from_utc_wall_clock(wall)
     val = F.expr("try_cast(__j.val AS float)")

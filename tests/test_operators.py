@@ -56,15 +56,9 @@ def test_membership_and_concat(spark):
 
 
 def test_structured_functions(spark):
-    df = spark.createDataFrame([(1, [32.0, 212.0, 50.0], '{"a": 1.5, "b": null, "c": 2}')], "id int, t array<double>, j string")
-    row = df.select(*st.array_statistics(F.col("t"), 5, 99, True), st.sum_json_map(F.col("j")).alias("s")).first()
-    assert row["inside"] == 1 and row["total"] == 0.0 + 100.0 + 10.0 and row["s"] == 3.5
-    rates = json.dumps({"USD": {"CharCode": "USD", "ID": "R01235", "Name": "Dollar", "Nominal": 1, "NumCode": "840", "Previous": 90.1, "Value": 91.25}})
-    out = st.rate_changes(spark.createDataFrame([(rates,)], "payload string"), "payload", ["USD", "XXX"]).orderBy("code").collect()
-    assert out[0]["change"] == 1.15 and out[1]["value"] is None
-    phones = spark.createDataFrame([("8 (955) 123-45-67",), ("+7 955 1234567",), ("12345",)], "p string")
-    got = [tuple(r) for r in phones.select(*st.standardize_phones(F.col("p"))).collect()]
-    assert got == [("+7-955-123-45-67", True), ("+7-955-123-45-67", True), (None, False)]
+    df = spark.createDataFrame([(1, [32.0, 212.0, 50.0])], "id int, t array<double>")
+    row = df.select(*st.array_statistics(F.col("t"), 5, 99, True)).first()
+    assert row["inside"] == 1 and row["total"] == 0.0 + 100.0 + 10.0
     plates = spark.createDataFrame([("A123BC77",), ("xA123BC77",)], "p string")
     got = plates.select(*st.extract_fields(F.col("p"), r"([A-Z]\d{3}[A-Z]{2})(\d{2,3})", ["plate", "region"])).collect()
     assert (got[0]["plate"], got[0]["region"], got[0]["valid"]) == ("A123BC", "77", True) and got[1]["valid"] is False
