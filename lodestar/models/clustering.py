@@ -6,15 +6,18 @@ labels that co-occur), never from pairs of rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.session import cut_lineage, stored
+
 _LOG_FACT_TABLE = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, 4097, dtype=np.float64)))])
 
 
@@ -112,74 +115,107 @@ def cluster_agreement(df: DataFrame, truth: str, cluster: str, max_clusters: int
     return df.sparkSession.createDataFrame([(float(ari), float(ami), float(homogeneity), float(completeness), float(v))], schema)
 
 
-def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples: int, max_rounds: int = 200) -> DataFrame:
+def _smallest_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``id`` and ``label`` of each node, the smallest ``id`` that it reaches over ``links`` (``a``, ``b``, in both directions).
+
+    Nodes take the smallest label among their neighbours and then that label's own, so
+    the way covered grows with each round.
+    """
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    while True:
+        best = links.join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy(F.col("a").alias("id")).agg(F.min("label").alias("best"))
+        step = labels.join(best, "id", "left").select("id", F.col("label").alias("old"), F.least("label", "best").alias("label"))
+        own = labels.select(F.col("id").alias("label"), F.col("label").alias("further"))
+        moved = cut_lineage(step.join(own, "label").select("id", "old", F.least("label", "further").alias("label")))
+        labels = moved.select("id", "label")
+        if not moved.where("label < old").head(1):
+            return labels
+
+
+def _crowded_links(sites: DataFrame, n: int, side: float, eps: float, around: Column) -> DataFrame:
+    """Pairs ``a``, ``b`` of cells in which all sites are core and two sites lie within ``eps``.
+
+    The boxes around both cells' sites decide most pairs: linked if even their farthest
+    ends are close enough, apart if not even the nearest are. The others are looked at
+    again in quarters, down to single sites, so crowded cells are never compared site
+    by site.
+    """
+    corner = lambda of: F.array(*(of(F.get("at", F.lit(i))) for i in range(n)))
+
+    def boxes(level: int, name: str) -> DataFrame:
+        part = F.transform("at", lambda x: F.floor(x / (side / 4**level)))
+        above = F.transform("at", lambda x: F.floor(x / (side / 4 ** max(level - 1, 0))))
+        grouped = sites.groupBy("node", above.alias("above"), part.alias("part")).agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
+        return grouped.select(*(F.col(c).alias(f"{name}_{c}") for c in grouped.columns))
+
+    def distance(far: bool) -> Column:
+        sides = []
+        for i in range(n):
+            low, high, other_low, other_high = (F.get(c, F.lit(i)) for c in ("a_low", "a_high", "b_low", "b_high"))
+            sides.append(F.greatest(high - other_low, other_high - low) if far else F.greatest(low - other_high, other_low - high, F.lit(0.0)))
+        return F.sqrt(sum(x * x for x in sides))
+
+    first = boxes(0, "a").withColumn("b_part", F.explode(around(F.col("a_part"))))
+    pairs, found, level = first.join(boxes(0, "b"), "b_part").where("a_node < b_node"), None, 0
+    while True:
+        judged = stored(pairs.withColumn("near", distance(False)).withColumn("far", distance(True)).where(F.col("near") <= eps).select("a_node", "b_node", "a_part", "b_part", "far"), "dbscan")
+        linked = judged.where(F.col("far") <= eps).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+        found = linked if found is None else found.unionByName(linked)
+        unsure = judged.join(linked, (F.col("a_node") == F.col("a")) & (F.col("b_node") == F.col("b")), "left_anti").select("a_node", "b_node", F.col("a_part").alias("a_above"), F.col("b_part").alias("b_above"))
+        if not unsure.head(1):
+            return found
+        level += 1
+        pairs = unsure.join(boxes(level, "a"), ["a_node", "a_above"]).join(boxes(level, "b"), ["b_node", "b_above"])
+
+
+def dbscan(points: DataFrame, key: str, dims: list[str], eps: float, min_samples: int) -> DataFrame:
     """Density clusters (Ester et al., 1996) with core, border and noise points.
 
-    Identical coordinates are first collapsed to one site carrying its
-    multiplicity and smallest key, so a location shared by a huge number of
-    rows is one row in every later join. Site neighbourhoods come from a grid
-    equi-join with cells of width ``eps``; a site is core when the
-    multiplicities within ``eps`` (itself included) reach ``min_samples``.
-    Clusters are connected components of core sites linked within ``eps``,
-    found by repeatedly taking the smallest label among core neighbours with
-    pointer jumping (labels adopt their label's label), cached each round
-    and checkpointed every fourth; a cluster's id is its smallest core key.
-    A non-core site within ``eps`` of a core is border with the smallest
-    adjacent cluster id; the rest are noise with cluster -1. Every row takes
-    its site's result.
+    Rows at one place are a single site that counts as often as it occurs. Space is cut
+    into cells so small that all sites of one lie within ``eps`` of each other. A cell
+    with ``min_samples`` rows is crowded: its sites are all core, without a look at any
+    pair. Only sites of the other cells, fewer than ``min_samples`` a cell, are joined
+    with the sites around them, so pairs grow in line with the rows. Core sites of a
+    cell share a cluster, and clusters are the connected cells. A cluster's id is its
+    smallest core key; a site near a core one is border and takes the smallest id
+    among them; the rest are noise with cluster -1.
     """
-    from lodestar.models.neighbors import eps_pairs
-    from lodestar.session import cut_lineage
+    n = len(dims)
+    side, reach = eps / math.sqrt(n) * (1 - 1e-9), math.ceil(math.sqrt(n) + 1e-6)
+    steps = F.array(*(F.array(*(F.lit(x).cast("long") for x in o)) for o in itertools.product(range(-reach, reach + 1), repeat=n)))
+    around = lambda cell: F.transform(steps, lambda o: F.zip_with(cell, o, lambda x, y: x + y))
 
-    sites = cut_lineage(
-        points.groupBy(*dims).agg(F.min(F.col(key)).alias("site"), F.count(F.lit(1)).alias("mult"))
-    )
-    pairs = cut_lineage(eps_pairs(sites, "site", dims, eps))
-    q, r = "q_site", "r_site"
-    weights = sites.select(F.col("site").alias(r), "mult")
-    counts = pairs.join(weights, r).groupBy(q).agg(F.sum("mult").alias("n"))
-    cores = counts.filter(F.col("n") >= min_samples).select(F.col(q).alias("id"))
-    core_edges = (
-        pairs.join(cores.withColumnRenamed("id", q), q, "left_semi")
-        .join(cores.withColumnRenamed("id", r), r, "left_semi")
-        .filter(F.col(q) != F.col(r))
-        .persist()
-    )
-    labels = cut_lineage(cores.select("id", F.col("id").alias("label")))
-    for round_no in range(1, max_rounds + 1):
-        best = (
-            core_edges.join(labels.select(F.col("id").alias(r), F.col("label").alias("__nl")), r)
-            .groupBy(F.col(q).alias("id"))
-            .agg(F.min("__nl").alias("__m"))
-        )
-        step = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("__m", "label")).alias("label"))
-        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("__pl"))
-        new = step.join(parent, "label", "left").select("id", F.least("label", F.coalesce("__pl", "label")).alias("label"))
-        new = cut_lineage(new) if round_no % 4 == 0 else new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "__old"), "id").filter(F.col("label") != F.col("__old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("cluster labels did not converge")
-    final = cut_lineage(labels)
-    labels.unpersist()
-    labels = final
-    core_edges.unpersist()
-    border = (
-        pairs.join(cores.withColumnRenamed("id", q), q, "left_anti")
-        .join(labels.select(F.col("id").alias(r), "label"), r)
-        .groupBy(F.col(q).alias("id"))
-        .agg(F.min("label").alias("border_label"))
-    )
-    site_result = sites.select(F.col("site").alias("id"), *dims).join(labels, "id", "left").join(border, "id", "left")
-    site_result = site_result.select(
-        *dims,
-        F.coalesce("label", "border_label", F.lit(-1)).cast("long").alias("cluster"),
-        F.when(F.col("label").isNotNull(), "core").when(F.col("border_label").isNotNull(), "border").otherwise("noise").alias("kind"),
+    at = F.array(*(F.col(c).cast("double") for c in dims))
+    sites = points.groupBy(at.alias("at")).agg(F.min(F.col(key)).alias("site"), F.count("*").alias("n"))
+    sites = stored(sites.withColumn("cell", F.transform("at", lambda x: F.floor(x / side))), "dbscan")
+    full = sites.groupBy(F.col("cell").alias("full")).agg(F.sum("n").alias("rows"), F.min("site").alias("node")).where(F.col("rows") >= min_samples)
+    placed = stored(sites.join(full, F.col("cell") == F.col("full"), "left").drop("full", "rows"), "dbscan")
+    crowded, loose = placed.where("node IS NOT NULL"), placed.where("node IS NULL")
+
+    others = placed.select(F.col("cell").alias("around"), F.col("at").alias("there"), F.col("site").alias("other"), F.col("n").alias("weight"), F.col("node").alias("other_node"))
+    asked = loose.select("site", "at", F.col("cell").alias("own"), F.explode(around(F.col("cell"))).alias("around"))
+    apart = F.sqrt(sum((F.get("at", F.lit(i)) - F.get("there", F.lit(i))) ** 2 for i in range(n)))
+    near = stored(asked.join(others, "around").where(apart <= eps).select("site", "own", "other", "weight", "other_node"), "dbscan")
+
+    cores = near.groupBy("site", "own").agg(F.sum("weight").alias("rows")).where(F.col("rows") >= min_samples)
+    named = cores.groupBy("own").agg(F.min("site").alias("node"))
+    cores = stored(cores.join(named, "own").select(F.col("site").alias("core"), F.col("node").alias("core_node")), "dbscan")
+    # Each neighbour that is core, with its cell's node.
+    beside = near.join(cores, F.col("other") == F.col("core"), "left").select("site", F.coalesce("other_node", "core_node").alias("b")).where("b IS NOT NULL")
+    links = beside.join(cores, F.col("site") == F.col("core")).select(F.col("core_node").alias("a"), "b").where("a <> b")
+    links = links.unionByName(_crowded_links(crowded, n, side, eps, around))
+    links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "dbscan")
+    members = crowded.select("site", "node").unionByName(cores.select(F.col("core").alias("site"), F.col("core_node").alias("node")))
+    labels = _smallest_labels(members.select(F.col("node").alias("id")).distinct(), links)
+
+    kinds = members.join(labels, F.col("node") == F.col("id")).select("site", "label")
+    border = beside.join(labels, F.col("b") == F.col("id")).groupBy("site").agg(F.min("label").alias("border"))
+    result = sites.select("site", F.col("at").alias("place")).join(kinds, "site", "left").join(border, "site", "left").select(
+        "place",
+        F.coalesce("label", "border", F.lit(-1)).cast("long").alias("cluster"),
+        F.when(F.col("label").isNotNull(), "core").when(F.col("border").isNotNull(), "border").otherwise("noise").alias("kind"),
     )
-    return points.select(F.col(key), *dims).join(site_result, dims).select(key, "cluster", "kind")
+    return points.select(F.col(key), at.alias("at")).join(result, F.col("at") == F.col("place")).select(key, "cluster", "kind")
 
 
 def _distance_sums(batches):
@@ -206,8 +242,6 @@ def silhouette(points: DataFrame, dims: list[str], cluster: str, block_sites: in
     each site's summed distances to the clusters in the other, and these partial
     sums are added up. The work grows with the square of the number of sites.
     """
-    from lodestar.session import cut_lineage
-
     sites = points.groupBy(F.col(cluster).alias("cluster"), *(F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(dims))).agg(F.count(F.lit(1)).alias("n"))
     sites = cut_lineage(sites.select("cluster", "n", F.array(*(f"x{k}" for k in range(len(dims)))).alias("x"), F.monotonically_increasing_id().alias("site")))
     sizes = cut_lineage(sites.groupBy("cluster").agg(F.sum("n").alias("size")).withColumn("cluster_no", F.monotonically_increasing_id()))

@@ -9,7 +9,6 @@ boxes that distance reaches. Each step is an equi-join on the cell.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,32 +22,6 @@ CELL_POINTS, CUTS = 128, 16
 ROOT = "0"
 
 
-def _cell_ids(coords: Sequence[Column], size: float) -> list[Column]:
-    return [F.floor(c / F.lit(size)).cast("long") for c in coords]
-
-
-def _distance(a: Sequence[str], b: Sequence[str]) -> Column:
-    return F.sqrt(sum((F.col(x) - F.col(y)) ** 2 for x, y in zip(a, b)))
-
-
-def _neighbour_pairs(queries: DataFrame, refs: DataFrame, grid: Sequence[str], size: float, radius: int) -> DataFrame:
-    """(query, reference) pairs whose cells differ by at most ``radius`` in every grid coordinate.
-
-    The join key is a 64-bit hash of the cell coordinates. A hash collision
-    can only add candidate pairs, whose true distances are computed anyway,
-    so results stay exact.
-    """
-    qcells = _cell_ids([F.col(f"q_{g}") for g in grid], size)
-    q = queries.withColumn("__cell", F.xxhash64(*qcells))
-    offsets = list(itertools.product(range(-radius, radius + 1), repeat=len(grid)))
-    off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets]))
-    rcells = _cell_ids([F.col(f"r_{g}") for g in grid], size)
-    r = refs.select("*", *[c.alias(f"__c{i}") for i, c in enumerate(rcells)], off.alias("__off"))
-    r = r.withColumn("__cell", F.xxhash64(*[F.col(f"__c{i}") + F.col(f"__off.o{i}") for i in range(len(grid))]))
-    r = r.drop("__off", *[f"__c{i}" for i in range(len(grid))])
-    return q.join(r, "__cell").drop("__cell")
-
-
 def _box_distance(at: Column, low: Column, high: Column, dims: int, farthest: bool = False) -> Column:
     """Distance from a point to the nearest or the farthest place of a box, all given as arrays."""
     sides = []
@@ -143,11 +116,3 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: i
     limits = closer.where(F.col("rank") == k).select(F.col(f"q_{key}").alias("of"), (F.col("dist") * (1 + 1e-9)).alias("limit"))
     limited = reached.join(stored(limits, "neighbours"), F.col(f"q_{key}") == F.col("of"), "left").withColumn("reach", F.least("reach", "limit"))
     return nearest_in(limited.where(F.col("near") <= F.col("reach"))).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))
-
-
-def eps_pairs(points: DataFrame, key: str, dims: Sequence[str], eps: float) -> DataFrame:
-    """All (point, neighbour) pairs within distance ``eps``, each point paired with itself too."""
-    qs = points.select(F.col(key).alias(f"q_{key}"), *[F.col(d).alias(f"q_{d}") for d in dims])
-    rs = points.select(F.col(key).alias(f"r_{key}"), *[F.col(d).alias(f"r_{d}") for d in dims])
-    pairs = _neighbour_pairs(qs, rs, dims, eps, 1)
-    return pairs.filter(_distance([f"q_{d}" for d in dims], [f"r_{d}" for d in dims]) <= F.lit(eps)).select(f"q_{key}", f"r_{key}")

@@ -182,6 +182,29 @@ def test_dbscan_hot_location(spark):
     assert got[1002] == (-1, "noise") and got[2000] == (-1, "noise")
 
 
+@pytest.mark.parametrize("dims", [1, 2, 3])
+def test_crowded_cells_match_plain_search(spark, dims):
+    from lodestar.models.clustering import dbscan
+
+    # Two crowds whose nearest points are just within or just beyond the distance, a bridge, and scattered points.
+    random = np.random.default_rng(dims)
+    crowd = random.uniform(0, 1, (400, dims)) ** 2
+    shifted = crowd[:200] * 0.6 + np.array([2.0] + [0.0] * (dims - 1))
+    x = np.round(np.concatenate([crowd, shifted, random.uniform(-3, 5, (150, dims)), crowd[:30]]), 3)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    for eps in (0.3, 1.0, 1.0005):
+        near = d <= eps
+        core, label = near.sum(axis=1) >= 8, np.arange(len(x))
+        while (new := np.where(near & core, label, len(x)).min(axis=1, initial=len(x), where=core[None] & near))[core].tolist() != label[core].tolist():
+            label = np.where(core, new, label)
+        reached = np.where(near & core[None], label[None], len(x)).min(axis=1)
+        want = [(label[i], "core") if core[i] else (reached[i], "border") if reached[i] < len(x) else (-1, "noise") for i in range(len(x))]
+        names = [f"x{i}" for i in range(dims)]
+        points = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(id=range(len(x))))
+        got = {r["id"]: (r["cluster"], r["kind"]) for r in dbscan(points, "id", names, eps, 8).collect()}
+        assert [got[i] for i in range(len(x))] == want
+
+
 def test_kth_distance_hot_location(spark, tmp_path):
     # Made-up listings: 50 at one location, three nearby, nothing else.
     rows = [(i, 37.7, -122.4) for i in range(50)] + [(100, 37.701, -122.4), (101, 37.703, -122.4), (102, 37.7, -122.41)]
