@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def array_statistics(arr: Column, low: float, high: float, fahrenheit_to_celsius: bool = False) -> list[Column]:
