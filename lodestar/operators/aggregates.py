@@ -294,6 +294,16 @@ def pivot_counts(df: DataFrame, index: str, column: str, values: Sequence[str],
     return df.groupBy(index).pivot(column, list(values)).agg(F.count(F.lit(1))).fillna(fill, subset=list(values))
 
 
+def pivot_means(df: DataFrame, index: str, column: str, names: dict[str, str], value: str, total: str) -> DataFrame:
+    """Mean of ``value`` per ``index`` in one output column for each value of ``column`` in ``names``, and over all rows.
+
+    The ``total`` column is the mean of the source rows, those with other
+    or no values of ``column`` included. Cells without any value are NULL.
+    """
+    cells = [F.avg(F.when(F.col(column) == level, F.col(value))).alias(name) for level, name in names.items()]
+    return df.groupBy(index).agg(*cells, F.avg(value).alias(total))
+
+
 def pivot_counts_with_totals(df: DataFrame, index: str, column: str, values: Sequence[str], total_label: str = "All") -> DataFrame:
     """Count cross-tabulation with an ``All`` row and column from source rows.
 

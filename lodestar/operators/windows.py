@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeutil import utc_date
 from lodestar.session import cut_lineage
 
 
@@ -55,6 +56,43 @@ def fill_from_neighbors(
     return df.withColumn(name, F.when(F.col(value).isNotNull(), F.col(value)).otherwise((before + after) / 2))
 
 
+def number_sessions(df: DataFrame, key: str, time: str, gap_seconds: int, name: str = "session") -> DataFrame:
+    """Number each key's sessions from 1: a new one starts after more than ``gap_seconds`` without a row.
+
+    Rows are compared within a key's UTC day, and the days are then joined up
+    from their first and last times. So no task holds more than one day of a
+    key, even if that key has a third of all rows. ``key`` and ``time`` are
+    never NULL.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    in_day = Window.partitionBy(key, "__day").orderBy("__at")
+    timed = df.withColumns({"__day": utc_date(time), "__at": F.unix_micros(F.col(time))})
+    marked = timed.withColumn("__new", F.coalesce(F.col("__at") - F.lag("__at").over(in_day) > gap, F.lit(False)).cast("long"))
+    days = marked.groupBy(key, "__day").agg(F.min("__at").alias("__first"), F.max("__at").alias("__last"), F.sum("__new").alias("__breaks"))
+    by_day = Window.partitionBy(key).orderBy("__day")
+    opens = F.coalesce(F.col("__first") - F.lag("__last").over(by_day) > gap, F.lit(True)).cast("long")
+    days = days.withColumn("__opens", opens).select(
+        key, "__day", (F.sum(F.col("__opens") + F.col("__breaks")).over(by_day) - F.col("__breaks")).alias("__number")
+    )
+    # Rows of equal time share one number, as a range frame ends at the last of them.
+    within = F.sum("__new").over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = marked.withColumn("__within", within).join(days, [key, "__day"])
+    return numbered.withColumn(name, F.col("__number") + F.col("__within")).drop("__day", "__at", "__new", "__within", "__number")
+
+
+def opening_stock(events: DataFrame, keys: Sequence[str], time: str, taken: str, returned: str, name: str = "needed") -> DataFrame:
+    """Per key, units taken and returned, and the fewest that must be there at first so that none is ever missing.
+
+    At one moment units are taken before others are returned. Events of the
+    same moment are added up before anything is sorted.
+    """
+    moments = events.groupBy(*keys, time).agg(F.sum(taken).alias(taken), F.sum(returned).alias(returned))
+    w = Window.partitionBy(*keys).orderBy(time)
+    earlier = F.coalesce(F.sum(returned).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    short = F.sum(taken).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - earlier
+    return moments.withColumn(name, short).groupBy(*keys).agg(F.sum(taken).alias(taken), F.sum(returned).alias(returned), F.max(name).alias(name))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in ``order`` (break ties in ``order``)."""
     w = _ordered(keys, order)

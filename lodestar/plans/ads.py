@@ -146,6 +146,35 @@ SELECT ad_id, coalesce(region, 'undefined') AS region FROM ad_phrases LEFT JOIN
 """
 
 
+def regional_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Adverts and impressions per region, by the cities that phrases name in any inflected form.
+
+    Inflected forms are resolved in ``word_forms`` first, so that each phrase,
+    counted once however often it is stored, meets a single small table.
+    """
+    forms = read_table(spark, root, "word_forms", ["form", "lemma", "region", "region_order"])
+    place = F.struct(F.isnull("region_order").alias("unordered"), "region_order", "region").alias("place")
+    cities = forms.where("region is not null").select(F.col("form").alias("city"), place)
+    named = forms.join(cities, F.col("lemma") == F.col("city")).groupBy(F.col("form").alias("word")).agg(F.min("place").alias("place"))
+    phrases = _ads(spark, root, ["phrase", "shows"]).groupBy("phrase").agg(F.count("*").alias("ads"), F.sum("shows").alias("shows"))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("phrase", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    placed = phrases.withColumn("word", F.explode_outer(words)).join(named, "word", "left")
+    first = placed.groupBy("phrase", "ads", "shows").agg(F.min("place").getField("region").alias("region"))
+    return first.groupBy(F.coalesce("region", F.lit("undefined")).alias("region")).agg(F.sum("ads").alias("ads"), F.sum("shows").alias("shows"))
+
+
+REGIONAL_DEMAND_SQL = r"""
+WITH words AS (
+  SELECT ad_id, lower(unnest(regexp_extract_all(phrase, '\p{L}+'))) AS word FROM ad_phrases),
+found AS (
+  SELECT ad_id, first(c.region ORDER BY c.region_order NULLS LAST, c.region) AS region
+  FROM words LEFT JOIN word_forms w ON w.form = word JOIN word_forms c ON c.form = coalesce(w.lemma, word)
+  WHERE c.region IS NOT NULL GROUP BY ad_id)
+SELECT coalesce(region, 'undefined') AS region, count(*) AS ads, CAST(sum(shows) AS BIGINT) AS shows
+FROM ad_phrases LEFT JOIN found USING (ad_id) GROUP BY 1
+"""
+
+
 def lemmatize_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Each phrase with its words in dictionary form; words that ``word_forms`` lacks stay as they are."""
     ads = _ads(spark, root, ["ad_id", "phrase"]).where("phrase is not null")

@@ -300,6 +300,23 @@ FROM (SELECT usecode, count(*) AS n FROM houses GROUP BY usecode)
 """
 
 
+USE_COLUMNS = {"SingleFamily": "single_family", "Condominium": "condominium", "Townhouse": "townhouse"}
+
+
+def neighborhood_price_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Mean valuation per neighbourhood and property use, to compare areas with one another."""
+    houses = _houses(spark, root, ["neighborhood", "usecode", "zestimate"]).where("neighborhood is not null")
+    return agg.pivot_means(houses, "neighborhood", "usecode", USE_COLUMNS, "zestimate", "all_uses")
+
+
+NEIGHBORHOOD_PRICE_GRID_SQL = """
+SELECT neighborhood, avg(zestimate) FILTER (usecode = 'SingleFamily') AS single_family,
+       avg(zestimate) FILTER (usecode = 'Condominium') AS condominium,
+       avg(zestimate) FILTER (usecode = 'Townhouse') AS townhouse, avg(zestimate) AS all_uses
+FROM houses WHERE neighborhood IS NOT NULL GROUP BY neighborhood
+"""
+
+
 def address_coordinate_sets(spark: SparkSession, root: str) -> DataFrame:
     """Addresses listed without coordinates: also with them ('both') or never ('missing_only').
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import aggregates as agg
 from lodestar.operators.reshape import unify_trip_layouts as _unify
-from lodestar.operators.windows import keep_first
+from lodestar.operators.windows import keep_first, opening_stock
 from lodestar.functions.dates import expand_day_ranges
+from lodestar.functions.timeutil import utc_date
 from lodestar.sources.sinks import replace_table
 from lodestar.sources.tables import read_table
 from lodestar.session import work_path
@@ -122,6 +123,38 @@ WHERE CAST(timezone('UTC', starttime) AS DATE) < CAST(timezone('UTC', stoptime)
 """
 
 
+def station_bike_need(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes that each station needs at the start of a UTC day so that every departure finds one.
+
+    A bike that arrives can leave again from then on. Repeated trips count
+    once, and an end of a trip without a station is left out.
+    """
+    columns = ["ride_id", "started_at", "start_station_id", "ended_at", "end_station_id"]
+    trips = read_table(spark, root, "rides", columns).distinct()
+    ends = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(0).alias("departures"), F.lit(1).alias("arrivals")),
+    )
+    events = trips.select(F.inline(ends)).where("station_id is not null").withColumn("day", utc_date("at"))
+    return opening_stock(events, ["station_id", "day"], "at", "departures", "arrivals", "bikes_needed")
+
+
+STATION_BIKE_NEED_SQL = """
+WITH trips AS (SELECT DISTINCT ride_id, started_at, start_station_id, ended_at, end_station_id FROM rides),
+events AS (
+  SELECT start_station_id AS station_id, started_at AS moment, 1 AS bike FROM trips WHERE start_station_id IS NOT NULL
+  UNION ALL SELECT end_station_id, ended_at, -1 FROM trips WHERE end_station_id IS NOT NULL),
+running AS (
+  SELECT *, CAST(moment AT TIME ZONE 'UTC' AS DATE) AS day,
+         sum(bike) OVER (PARTITION BY station_id, CAST(moment AT TIME ZONE 'UTC' AS DATE) ORDER BY moment, bike DESC
+                         ROWS UNBOUNDED PRECEDING) AS away
+  FROM events)
+SELECT station_id, day, count(*) FILTER (bike = 1) AS departures, count(*) FILTER (bike = -1) AS arrivals,
+       CAST(greatest(max(away), 0) AS BIGINT) AS bikes_needed
+FROM running GROUP BY station_id, day
+"""
+
+
 def load_legacy_trip_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace a typed trip table with the 15-column rows and read it back.
 

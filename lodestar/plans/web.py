@@ -17,6 +17,7 @@ from lodestar.functions.text import url_host, url_section
 from lodestar.operators import aggregates as agg
 from lodestar.operators.filters import traffic_type
 from lodestar.operators.joins import latest_per_key_join
+from lodestar.operators.windows import number_sessions
 from lodestar.session import work_path
 from lodestar.sources.sinks import write_clustered
 from lodestar.sources.tables import read_table
@@ -225,6 +226,57 @@ FROM hits GROUP BY 1, 2
 """
 
 
+def source_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Views, visitors, purchases and purchases per view of each traffic source, NULL being one of its own."""
+    hits = _hits(spark, root, ["traffic_source", "user_id", "goal_category"])
+    return hits.groupBy("traffic_source").agg(
+        F.count("*").alias("views"),
+        F.count_distinct("user_id").alias("users"),
+        F.count("goal_category").alias("purchases"),
+        (F.count("goal_category") / F.count("*")).alias("conversion"),
+    )
+
+
+SOURCE_CONVERSION_SQL = """
+SELECT traffic_source, count(*) AS views, count(DISTINCT user_id) AS users, count(goal_category) AS purchases,
+       count(goal_category) / count(*) AS conversion
+FROM hits GROUP BY traffic_source
+"""
+
+
+def site_visits(spark: SparkSession, root: str, idle_minutes: int = 30) -> DataFrame:
+    """Each user's visits: page views that follow one another within ``idle_minutes``.
+
+    A visit tells when it began and ended, the page and traffic source that
+    it began with, its views, different pages and purchases. Midnight, other
+    sites and other sources don't end a visit.
+    """
+    hits = _hits(spark, root, ["hit_id", "user_id", "event_time", "url", "traffic_source", "goal_category"])
+    visits = number_sessions(hits, "user_id", "event_time", idle_minutes * 60, "visit_no").groupBy("user_id", "visit_no").agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("views"),
+        F.count_distinct("url").alias("pages"),
+        F.min_by(F.struct("url", "traffic_source"), F.struct("event_time", "hit_id")).alias("entry"),
+        F.count("goal_category").alias("purchases"),
+    )
+    entry = [F.col("entry.url").alias("entry_url"), F.col("entry.traffic_source").alias("entry_source")]
+    return visits.select("user_id", "visit_no", "started_at", "ended_at", "views", "pages", *entry, "purchases")
+
+
+SITE_VISITS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM hits WINDOW w AS (PARTITION BY user_id ORDER BY event_time, hit_id)),
+numbered AS (
+  SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_time, hit_id) AS BIGINT) AS visit_no FROM marked)
+SELECT user_id, visit_no, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS views, count(DISTINCT url) AS pages,
+       first(url ORDER BY event_time, hit_id) AS entry_url, first(traffic_source ORDER BY event_time, hit_id) AS entry_source,
+       count(goal_category) AS purchases
+FROM numbered GROUP BY user_id, visit_no
+"""
+
+
 def _session_pages(spark: SparkSession, root: str) -> DataFrame:
     sessions = read_table(spark, root, "ga_sessions", ["hits"])
     return sessions.select(F.explode("hits").alias("h")).select(
