@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.models import supervised as sv
+from lodestar.models.contest import hold_contest
 from lodestar.models.evaluation import auc_of
 from lodestar.models.splits import stratified_folds
 from lodestar.session import cut_lineage, work_path
@@ -161,6 +162,24 @@ def default_parameter_search(spark: SparkSession, root: str, store: str | None =
     return spark.createDataFrame(rows, "penalty string, c double, mean_auc double, best boolean")
 
 
+def default_model_contest(spark: SparkSession, root: str, store: str | None = None, draws: int = 4) -> DataFrame:
+    """Five kinds of classifier, each tuned by random search over the same three folds, then compared on held-out accounts.
+
+    Held-out accounts play no part in the search. The model that does best on them is stored.
+    """
+    train, test = _split(spark, root)
+    folded = stratified_folds(train, "id", LABEL, 3).withColumn("fold", F.col("fold") - 1)
+    results = hold_contest(cut_lineage(folded), test, FEATURES, LABEL, "fold", 3, draws)
+    winner = max(results, key=lambda r: r.test_auc)
+    winner.model.write().overwrite().save(store or work_path(spark, "default_contest_winner", root))
+    rows = [
+        (r.kind, i + 1, json.dumps(drawn), float(auc), i == r.chosen, float(r.test_auc) if i == r.chosen else None)
+        for r in results
+        for i, (drawn, auc) in enumerate(zip(r.draws, r.aucs))
+    ]
+    return spark.createDataFrame(rows, "kind string, draw int, parameters string, mean_auc double, chosen boolean, test_auc double")
+
+
 def tree_importances(spark: SparkSession, root: str) -> DataFrame:
     """Random-forest impurity importances (mean over trees) with their spread across trees."""
     model = sv.random_forest(FEATURES, LABEL).fit(_accounts(spark, root))
