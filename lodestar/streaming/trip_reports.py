@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.timeutil import utc_date, utc_year_month
 from lodestar.operators.aggregates import minute_boundaries
 from lodestar.operators.reshape import project_v13, project_v15
+from lodestar.session import stored
 from lodestar.sources.notices import file_event_manifest
 
 REPORT_COLUMNS = ["archive_key", "report", "report_month", "day", "gender", "value"]
@@ -87,30 +89,17 @@ def trip_reports(trips: DataFrame) -> DataFrame:
 
 def process_notices(notices: DataFrame, sources: Sequence[DataFrame], out: TripOutputs) -> None:
     """Handle one batch of notices end to end (the body of the streaming ``foreachBatch``)."""
-    spark = notices.sparkSession
-    announced = file_event_manifest(notices).select("object_key").filter(F.col("object_key").isNotNull()).distinct()
-    # The distinct keys of one batch are few (bounded by the batch size); as
-    # a literal IN list they reach every source scan as a pushed filter.
-    keys = sorted(r[0] for r in announced.collect())
-    if not keys:
-        return
-    unified = []
-    for src in sources:
-        layout = route_by_header(src.columns)
-        rows = src.filter(F.col("archive_key").isin(keys))
-        if layout == "v13":
-            unified.append(project_v13(rows))
-        elif layout == "v15":
-            unified.append(project_v15(rows))
+    announced = file_event_manifest(notices).select(F.col("object_key").alias("archive_key")).where("archive_key is not null").distinct()
+    # Stored, so that its size is known: few keys are broadcast to the sources' scans, many are joined by shuffle.
+    announced = stored(announced, "announced_archives")
+    projections = {"v13": project_v13, "v15": project_v15}
+    layouts = [(src, route_by_header(src.columns)) for src in sources]
+    unified = [projections[layout](src.join(announced, "archive_key", "left_semi")) for src, layout in layouts if layout]
     if not unified:
         return
-    trips = unified[0]
-    for u in unified[1:]:
-        trips = trips.unionByName(u)
-    trips = trips.persist()
+    trips = reduce(DataFrame.unionByName, unified).persist()
     try:
-        found = [r[0] for r in trips.select("archive_key").distinct().collect()]
-        if found:
+        if not trips.isEmpty():
             _dynamic_overwrite(trips, out.trips)
             reports = trip_reports(trips).persist()
             _dynamic_overwrite(reports, out.reports)
@@ -122,10 +111,9 @@ def process_notices(notices: DataFrame, sources: Sequence[DataFrame], out: TripO
                 header="true",
             )
             reports.unpersist()
-        skipped = [k for k in keys if k not in set(found)]
-        if skipped:
-            skipped_df = spark.createDataFrame([(k, "no trips for key") for k in skipped], "archive_key string, reason string")
-            _dynamic_overwrite(skipped_df, out.skipped)
+        skipped = announced.join(trips.select("archive_key").distinct(), "archive_key", "left_anti")
+        if not skipped.isEmpty():
+            _dynamic_overwrite(skipped.withColumn("reason", F.lit("no trips for key")), out.skipped)
     finally:
         trips.unpersist()
 
