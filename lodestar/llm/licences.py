@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import string
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from lodestar.llm.quality_rules import let
 from lodestar.sources.tables import read_table
 
 # Known sentences of licence notices, in lower case without punctuation except dots inside numbers and names.
-# Parts in brackets with a question mark may be absent, a bar parts choices, and <name> stands for any holder.
+# Parts in brackets with a question mark may be absent, a bar parts choices, and <name> stands for any holder or work.
 THING = "((this|the) (project|work|software|program|code|file|package|library) is )?"
 DETAILS = "( see( the)? license(.md|.txt)?( file)? for( more)? details)?"
 SENTENCES = {
@@ -47,14 +47,17 @@ SENTENCES = {
     "source keeps notice": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "no endorsement": "neither the name of <name> nor the names of( its| other| any)? contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "no endorsement 2": "the names? of <name> may not be used to endorse or promote products derived from this software without specific prior written permission",
-    "by 4 notice": "licensed under cc by 4.0",
-    "by-sa 4 notice": "licensed under cc by sa 4.0",
-    "by-nc 4 notice": "licensed under cc by nc 4.0",
-    "by-nd 4 notice": "licensed under cc by nd 4.0",
-    "by 4 notice 2": "this work is licensed under (a|the) creative commons attribution 4.0 international license",
-    "by-sa 4 notice 2": "this work is licensed under (a|the) creative commons attribution sharealike 4.0 international license",
-    "by-nc 4 notice 2": "this work is licensed under (a|the) creative commons attribution noncommercial 4.0 international license",
-    "by-nd 4 notice 2": "this work is licensed under (a|the) creative commons attribution noderivatives 4.0 international license",
+    "mpl 2 notice": "(this source code form is )?subject to the terms of the mozilla public license v. 2.0",
+    "lgpl 2.1 terms": "((this|the) (library|program) is free software )?you can redistribute it and or modify it under the terms of the gnu lesser general public license"
+    " as published by the free software foundation either version 2.1 of the license( or at your option any later version)?",
+    "lgpl 3 terms": "((this|the) (library|program) is free software )?you can redistribute it and or modify it under the terms of the gnu lesser general public license"
+    " as published by the free software foundation either version 3 of the license( or at your option any later version)?",
+    "agpl 3 terms": "(this program is free software )?you can redistribute it and or modify it under the terms of the gnu affero general public license"
+    " as published by the free software foundation either version 3 of the license( or at your option any later version)?",
+    "isc grant": "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "rights waived": "to the extent possible under law <name> has waived all copyright and related or neighboring rights to <name>",
     "public domain": "this work is in the public domain",
 }
 # Sentences that show a licence, in their order.
@@ -74,16 +77,37 @@ RULES = (
     ("GPL-2.0", ("gpl 2 terms 2",)),
     ("BSD-3-Clause", ("redistribution", "source keeps notice", "no endorsement")),
     ("BSD-3-Clause", ("redistribution", "source keeps notice", "no endorsement 2")),
-    ("CC-BY-4.0", ("by 4 notice",)),
-    ("CC-BY-4.0", ("by 4 notice 2",)),
-    ("CC-BY-SA-4.0", ("by-sa 4 notice",)),
-    ("CC-BY-SA-4.0", ("by-sa 4 notice 2",)),
-    ("CC-BY-NC-4.0", ("by-nc 4 notice",)),
-    ("CC-BY-NC-4.0", ("by-nc 4 notice 2",)),
-    ("CC-BY-ND-4.0", ("by-nd 4 notice",)),
-    ("CC-BY-ND-4.0", ("by-nd 4 notice 2",)),
+    ("BSD-2-Clause", ("redistribution", "source keeps notice")),
+    ("MPL-2.0", ("mpl 2 notice",)),
+    ("LGPL-2.1", ("lgpl 2.1 terms",)),
+    ("LGPL-3.0", ("lgpl 3 terms",)),
+    ("AGPL-3.0", ("agpl 3 terms",)),
+    ("ISC", ("isc grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("rights waived",)),
     ("Public domain", ("public domain",)),
 )
+# Creative Commons licences share their wording: conditions in short and in full, for each version.
+CONDITIONS = {
+    "BY": "attribution",
+    "BY-SA": "attribution sharealike",
+    "BY-NC": "attribution noncommercial",
+    "BY-ND": "attribution noderivatives",
+    "BY-NC-SA": "attribution noncommercial sharealike",
+    "BY-NC-ND": "attribution noncommercial noderivatives",
+}
+for short, full in CONDITIONS.items():
+    for version in ("3.0", "4.0"):
+        notice = f"{short.lower()} {version} notice"
+        SENTENCES[notice] = (
+            f"((this|the) work is )?licensed under (cc {short.lower().replace('-', ' ')} {version}"
+            f"|(a|the) creative commons {full} {version}( international| unported)? license)"
+        )
+        RULES += ((f"CC-{short}-{version}", (notice,)),)
+# A line of a source file may name its licence by identifier.
+for licence in sorted({name for name, _ in RULES} - {"Public domain"}):
+    SENTENCES[f"identifier {licence}"] = f"spdx license identifier {licence.lower().replace('-', ' ')}( only| or later)?"
+    RULES += ((licence, (f"identifier {licence}",)),)
 # Marks that become spaces; a colon counts as a semicolon.
 MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum() and c not in "\n.:; ")
 # Where a sentence may start, with the number or letter of a list item, and where it may end.
@@ -93,7 +117,7 @@ START, END = r"(?:^|[\n;]|\. )[ .]*(?:[0-9a-d] )?", r"(?=[ .]*(?:[\n;]|\. |$))"
 def sentence_pattern(sentence: str) -> str:
     """Regular expression of a known sentence in a text brought to one form."""
     escaped = sentence.replace(".", r"\.").replace("(", "(?:").replace(" ", r";?[ \n]")
-    return escaped.replace("<name>", r"[^;]{1,100}?")
+    return escaped.replace("<name>", r"[^;]{1,500}?")
 
 
 def rarest_word(sentence: str) -> str:
@@ -122,14 +146,23 @@ def licence_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Co
 
 
 def licences_of(found: Column, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> Column:
-    """Sorted names of the licences whose rules match a sequence of sentence identifiers."""
+    """Sorted names of the licences whose rules match a sequence of sentence identifiers.
+
+    A rule that begins another one, as two clauses begin three, counts only where the longer one fails.
+    """
 
     def matches(ids: Column, rule: tuple[str, ...]) -> Column:
+        if len(rule) == 1:
+            return F.array_contains(ids, rule[0])
         wanted = F.array(*(F.lit(name) for name in rule))
         step = lambda done, name: F.when(F.get(wanted, done) == name, done + 1).otherwise(done)
         return F.aggregate(ids, F.lit(0), step) == len(rule)
 
-    return let(found, lambda ids: F.array_sort(F.array_distinct(F.array_compact(F.array(*(F.when(matches(ids, rule), F.lit(name)) for name, rule in rules))))))
+    def applies(ids: Column, rule: tuple[str, ...]) -> Column:
+        longer = (other for _, other in rules if len(other) > len(rule) and other[: len(rule)] == rule)
+        return reduce(and_, (~matches(ids, other) for other in longer), matches(ids, rule))
+
+    return let(found, lambda ids: F.array_sort(F.array_distinct(F.array_compact(F.array(*(F.when(applies(ids, rule), F.lit(name)) for name, rule in rules))))))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

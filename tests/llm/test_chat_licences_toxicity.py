@@ -81,16 +81,43 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.
 """
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+AGPL = GPL.replace("GNU General", "GNU Affero General")
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+CC0 = """To the extent possible under law, The Authors of the
+Example has waived all copyright and related or neighboring rights to
+Example Work. This work is published from: Norway.
+"""
+CC = """This work is licensed under the Creative Commons
+Attribution-NonCommercial-ShareAlike 4.0 International License. To view a copy
+of this license, visit http://creativecommons.org/licenses/by-nc-sa/4.0/.
+"""
 
 
 def test_published_notices_in_any_layout(spark):
     gpl_2 = GPL.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
     notices = {"Apache-2.0": APACHE, "MIT": MIT, "BSD-3-Clause": BSD, "GPL-3.0": GPL, "GPL-2.0": gpl_2}
+    notices |= {"BSD-2-Clause": BSD[: BSD.index("3. Neither")], "LGPL-2.1": LGPL, "AGPL-3.0": AGPL, "MPL-2.0": MPL, "ISC": ISC, "CC0-1.0": CC0, "CC-BY-NC-SA-4.0": CC}
+    notices["Unlicense"] = "This is free and unencumbered software released into the public domain.\n"
     layouts = [str, lambda t: " ".join(t.split()), lambda t: "/*\n" + "".join(f" * {line}\r\n" for line in t.splitlines()) + " */\nint x;", lambda t: "".join(f"# {line}\n" for line in t.splitlines())]
     rows = [(name, k, layout(text)) for name, text in notices.items() for k, layout in enumerate(layouts)]
     # On one line, nothing parts the copyright line from the Apache notice.
     rows = [(name, k, text.replace("Authors Licensed", "Authors. Licensed").replace("Authors Permission", "Authors. Permission")) for name, k, text in rows]
     rows.append(("MIT", 9, "This project is licensed under the MIT License - see the LICENSE.md file for details"))
+    identifiers = ["MIT", "BSD-2-Clause", "GPL-3.0-or-later", "LGPL-2.1-only", "CC-BY-NC-ND-3.0", "Apache-2.0"]
+    rows += [(i.removesuffix("-or-later").removesuffix("-only"), 10, f"// SPDX-License-Identifier: {i}\nint x;") for i in identifiers]
+    rows.append(("CC-BY-NC-SA-4.0", 11, "Text.\nLicensed under CC BY-NC-SA 4.0."))
     docs = spark.createDataFrame(rows, "name string, layout int, text string")
     found = docs.select("name", "layout", licences_of(licence_sentences(F.col("text"))).alias("l")).collect()
     assert [(r["name"], r["layout"], r["l"]) for r in found] == [(name, k, [name]) for name, k, _ in rows]
