@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lodestar.functions.structured import STRICT_JSON, is_json_object
 from lodestar.functions.timeutil import instant_from_utc_wall_clock, utc_hour, utc_wall_clock
+from lodestar.sources.tables import stream_parquet
 
 DT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -76,13 +77,8 @@ def parse_messages(df: DataFrame, layout: TopicLayout, value: str = "value") ->
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str, topic: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the message files matching ``file_glob`` in ``folder`` for one topic."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(folder)
-    return stream.filter(F.col("topic") == topic)
+    """Stream the message files, or folders of them, matching ``file_glob`` in ``folder`` for one topic."""
+    return stream_parquet(spark, folder, file_glob, files_per_batch).filter(F.col("topic") == topic)
 
 
 def _typed_columns(layout: TopicLayout) -> list[str]:
