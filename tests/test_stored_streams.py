@@ -30,3 +30,8 @@ def test_hourly_totals_of_a_folder(spark, small, in_parts):
     got, want = (streams.stream_hourly_totals(spark, root).toPandas().sort_values("h", ignore_index=True) for root in (in_parts, small))
     assert len(got)
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_published_messages_of_a_folder(spark, small, in_parts):
+    got = _rows(streams.stream_json_publish(spark, in_parts))
+    assert got and got == _rows(streams.stream_json_publish(spark, small))
