@@ -32,6 +32,11 @@ def test_hourly_totals_of_a_folder(spark, small, in_parts):
     pd.testing.assert_frame_equal(got, want)
 
 
+def test_metric_means_of_a_folder(spark, small, in_parts):
+    got, want = ({r.metric: r.avg_value for r in streams.stream_metric_means(spark, root).collect()} for root in (in_parts, small))
+    assert got and got == pytest.approx(want)
+
+
 def test_published_messages_of_a_folder(spark, small, in_parts):
     got = _rows(streams.stream_json_publish(spark, in_parts))
     assert got and got == _rows(streams.stream_json_publish(spark, small))
