@@ -26,6 +26,11 @@ def _rows(df):
     return sorted(map(str, df.collect()))
 
 
+def test_metric_table_of_a_folder(spark, small, in_parts):
+    got = _rows(streams.stream_metric_table(spark, in_parts))
+    assert got and got == _rows(streams.stream_metric_table(spark, small))
+
+
 def test_hourly_totals_of_a_folder(spark, small, in_parts):
     got, want = (streams.stream_hourly_totals(spark, root).toPandas().sort_values("h", ignore_index=True) for root in (in_parts, small))
     assert len(got)
