@@ -31,6 +31,11 @@ def test_metric_table_of_a_folder(spark, small, in_parts):
     assert got and got == _rows(streams.stream_metric_table(spark, small))
 
 
+def test_totals_of_a_folder(spark, small, in_parts):
+    got, want = (streams.stream_totals(spark, root).first() for root in (in_parts, small))
+    assert got.n == want.n > 0 and got.total == pytest.approx(want.total)
+
+
 def test_hourly_totals_of_a_folder(spark, small, in_parts):
     got, want = (streams.stream_hourly_totals(spark, root).toPandas().sort_values("h", ignore_index=True) for root in (in_parts, small))
     assert len(got)
