@@ -31,6 +31,7 @@ from lodestar.operators.aggregates import minute_boundaries
 from lodestar.operators.reshape import project_v13, project_v15
 from lodestar.session import stored
 from lodestar.sources.notices import file_event_manifest
+from lodestar.sources.tables import stream_parquet
 
 REPORT_COLUMNS = ["archive_key", "report", "report_month", "day", "gender", "value"]
 
@@ -122,8 +123,7 @@ def run_trip_reports(
     spark: SparkSession, notices_folder: str, notices_glob: str, sources: Sequence[DataFrame], out: TripOutputs, checkpoint: str
 ) -> DataFrame:
     """Run the notice stream until it has caught up; return the reports table."""
-    schema = spark.read.option("pathGlobFilter", notices_glob).parquet(notices_folder).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", notices_glob).parquet(notices_folder)
+    stream = stream_parquet(spark, notices_folder, notices_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_notices(batch, sources, out)

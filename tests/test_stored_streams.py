@@ -50,3 +50,8 @@ def test_metric_means_of_a_folder(spark, small, in_parts):
 def test_published_messages_of_a_folder(spark, small, in_parts):
     got = _rows(streams.stream_json_publish(spark, in_parts))
     assert got and got == _rows(streams.stream_json_publish(spark, small))
+
+
+def test_trip_reports_of_a_folder(spark, small, in_parts):
+    got = _rows(trips.stream_trip_reports(spark, in_parts))
+    assert got and got == _rows(trips.stream_trip_reports(spark, small))
