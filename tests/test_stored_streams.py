@@ -26,6 +26,11 @@ def _rows(df):
     return sorted(map(str, df.collect()))
 
 
+def test_value_table_of_a_folder(spark, small, in_parts):
+    got = _rows(streams.stream_value_table(spark, in_parts))
+    assert got and got == _rows(streams.stream_value_table(spark, small))
+
+
 def test_metric_table_of_a_folder(spark, small, in_parts):
     got = _rows(streams.stream_metric_table(spark, in_parts))
     assert got and got == _rows(streams.stream_metric_table(spark, small))
