@@ -98,6 +98,36 @@ def test_silhouette_counts_every_point(spark, block_sites):
     assert abs(silhouette(points, ["x", "y"], "c", block_sites).first()[0] - want) < 1e-9
 
 
+def test_silhouette_sums_up_large_clusters(spark, monkeypatch):
+    from lodestar.models import clustering
+
+    # Made-up clusters with far outliers; what tasks compute must not grow with the square of the rows.
+    random = np.random.default_rng(5)
+    x = np.concatenate([random.standard_t(2, (3000, 2)) + c for c in ([0, 0], [4, 1], [40, 40])])
+    lab = np.repeat([0, 1, 2], 3000)
+    means = np.stack([np.sqrt(((x[:, None] - x[lab == c][None]) ** 2).sum(axis=2)).mean(axis=1) for c in range(3)], axis=1)
+    rows = np.arange(len(x))
+    a = means[rows, lab] * 3000 / 2999
+    means[rows, lab] = np.inf
+    b = means.min(axis=1)
+    want = ((b - a) / np.maximum(a, b)).mean()
+    points = spark.createDataFrame(pd.DataFrame({"x": x[:, 0], "y": x[:, 1], "c": lab}))
+    compared, sums = spark.sparkContext.accumulator(0), clustering._distance_sums
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                compared.add(sum(len(r["points"]) * len(r["cells"]) for r in batch.to_pylist()))
+                yield batch
+
+        return sums(seen())
+
+    monkeypatch.setattr(clustering, "_distance_sums", counted)
+    got = clustering.silhouette(points, ["x", "y"], "c", exact_sites=500).first()[0]
+    assert abs(got - want) < 1e-3
+    assert 0 < compared.value < len(x) ** 2 / 3
+
+
 def test_knn_votes_match_brute_force(spark, medium):
     acc = pd.read_parquet(os.path.join(medium, "credit_accounts.parquet")).dropna(subset=px.KNN_FEATURES)
     train = acc[acc.id % 10 < 7]
