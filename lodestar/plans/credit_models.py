@@ -22,7 +22,7 @@ from lodestar.models import supervised as sv
 from lodestar.models.contest import hold_contest
 from lodestar.models.evaluation import auc_of
 from lodestar.models.splits import stratified_folds
-from lodestar.session import cut_lineage, work_path
+from lodestar.session import cut_lineage, for_many_passes, work_path
 from lodestar.sources.tables import read_table
 
 LABEL = "default_payment_next_month"
@@ -120,7 +120,7 @@ def default_svm(spark: SparkSession, root: str, components: int = 64, gamma: flo
 
 
 def _folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
-    return stratified_folds(_accounts(spark, root), "id", LABEL, k, seed).cache()
+    return for_many_passes(stratified_folds(_accounts(spark, root), "id", LABEL, k, seed)).cache()
 
 
 def _evaluator() -> BinaryClassificationEvaluator:

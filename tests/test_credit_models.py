@@ -91,3 +91,16 @@ def test_parameter_search_picks_one_best(spark, medium, tmp_path):
     best = out[out.best].iloc[0]
     assert best.mean_auc == out.mean_auc.max() and best.mean_auc >= 0.75
     assert PipelineModel.load(str(tmp_path / "best")) is not None
+
+
+def test_folds_have_no_more_partitions_than_cores(spark, small):
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        folds = cm._folds(spark, small)
+        assert folds.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        folds.unpersist()
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
