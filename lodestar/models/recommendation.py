@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lodestar.session import stored
 
 PULL = 20  # ratings at the mean that each user and item is taken to have besides its own
-USERS, ITEMS = 2048, 4096  # scored against each other at a time
+USERS, ITEMS = 2048, 4096  # that meet in a task
+SCORED = 64  # users whose scores of all these items are held at a time
 
 
 @dataclass(frozen=True)
@@ -70,16 +71,20 @@ def best_of_block(mean: float, k: int) -> Callable[[pd.DataFrame, pd.DataFrame],
         if users.empty or items.empty:
             return pd.DataFrame({"user_id": [], "movie_id": [], "predicted": []})
         items = items.sort_values("movie_id")
-        ids = items.movie_id.to_numpy()
-        scores = np.stack(users.factors).astype(float) @ np.stack(items.factors).astype(float).T
-        scores += mean + users.bias.to_numpy()[:, None] + items.bias.to_numpy()
-        for row, seen in zip(scores, users.seen):
-            if seen is not None:
-                row[np.isin(ids, seen)] = -np.inf
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found = np.take_along_axis(scores, top, 1)
-        row, column = np.nonzero(np.isfinite(found))
-        return pd.DataFrame({"user_id": users.user_id.to_numpy()[row], "movie_id": ids[top[row, column]], "predicted": found[row, column]})
+        ids, factors, bias = items.movie_id.to_numpy(), np.stack(items.factors).astype(float).T, items.bias.to_numpy()
+        found = []
+        for at in range(0, len(users), SCORED):
+            some = users.iloc[at : at + SCORED]
+            scores = np.stack(some.factors).astype(float) @ factors
+            scores += mean + some.bias.to_numpy()[:, None] + bias
+            for row, seen in zip(scores, some.seen):
+                if seen is not None:
+                    row[np.isin(ids, seen)] = -np.inf
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            highest = np.take_along_axis(scores, top, 1)
+            row, column = np.nonzero(np.isfinite(highest))
+            found.append(pd.DataFrame({"user_id": some.user_id.to_numpy()[row], "movie_id": ids[top[row, column]], "predicted": highest[row, column]}))
+        return pd.concat(found)
 
     return best
 

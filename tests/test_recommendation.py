@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pandas as pd
 
 from lodestar.models import recommendation as rec
@@ -54,3 +57,16 @@ def test_film_recommendations_keep_their_rules(spark, data_root, tmp_path):
     assert out.groupby("user_id").size().to_dict() == {u: min(10, n) for u, n in left.items() if n}
     errors = spark.read.json(str(tmp_path / "errors")).first()
     assert errors.ratings > 5000 and errors.rmse <= 1.05 * errors.rmse_of_mean
+
+
+def test_scoring_a_block_holds_few_scores_at_a_time():
+    # Made-up factors; all scores of these users and films would take 67 MB.
+    random = np.random.default_rng(1)
+    factors = lambda n: {"bias": random.normal(size=n), "factors": list(random.normal(size=(n, 8)))}
+    users = pd.DataFrame({"user_id": np.arange(2048), "seen": [None] * 2048} | factors(2048))
+    items = pd.DataFrame({"movie_id": np.arange(4096)} | factors(4096))
+    tracemalloc.start()
+    best = rec.best_of_block(3.0, 10)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 20480 and peak < 30e6
