@@ -49,9 +49,8 @@ class PieceEncoder:
 
     def __init__(self, model_file: str):
         import ahocorasick
-        import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.model = _model(model_file)
         special = lambda i: self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)
         self.ids = {self.model.id_to_piece(i): i for i in range(len(self.model)) if not special(i)}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
@@ -193,6 +192,13 @@ class RememberedWords(dict):
         return ids
 
 
+def _model(model_file: str):
+    """The library's own model, which is all that decoding needs."""
+    import sentencepiece
+
+    return kept_by_worker(("piece model", model_file), lambda: sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
 def _encoder(model_file: str) -> PieceEncoder:
     return kept_by_worker(("pieces", model_file), lambda: PieceEncoder(model_file))
 
@@ -204,9 +210,12 @@ def encode_pieces(text: str | F.Column, model_file: str) -> F.Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model_file)
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in batch]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            # All ids of a batch go to one buffer, which is also the result's: thousands of small ones would stay with the worker.
+            ids, ends = bytearray(), array("i", [0])
+            for text in batch:
+                ids += encoder.encode(text.as_py() or "")
+                ends.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
     return encode(text)
 
@@ -216,10 +225,14 @@ def decode_pieces(ids: str | F.Column, model_file: str) -> F.Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model_file)
+        model = _model(model_file)
         for batch in batches:
             values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-            yield pa.array([encoder.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            texts, stops = bytearray(), array("i", [0])
+            for a, b in zip(ends, ends[1:]):
+                texts += model.decode(values[a:b].tolist()).encode() if b > a else b""
+                stops.append(len(texts))
+            yield pa.StringArray.from_buffers(len(batch), pa.py_buffer(stops), pa.py_buffer(texts))
 
     return decode(ids)
 
