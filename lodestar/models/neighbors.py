@@ -3,8 +3,9 @@
 Space is split where the points are: a cell with too many of them is cut at the
 quantiles of its widest coordinate, again and again, so dense regions get small
 cells and far outliers large ones. A query first looks at its own cell, which
-bounds the distance of its k-th neighbour, and then descends to the cells whose
-boxes that distance reaches. Each step is an equi-join on the cell.
+bounds the distance of its k-th neighbour. It then descends to the closest cells
+within that distance, whose points tighten the bound, and last to those others that
+the tighter bound still reaches. Each step is an equi-join on the cell.
 """
 
 from __future__ import annotations
@@ -43,18 +44,19 @@ def bounded_cells(points: DataFrame, dims: int, cell_points: int = CELL_POINTS)
     """``points`` (with their coordinates in the array ``at``) with the ``cell`` of each, and the levels of cells.
 
     A level has the cuts that lead to it (``cell``, ``axis``, ``bounds``) and its cells
-    (``parent``, ``cell``, ``n`` and the box ``low`` to ``high`` of its points); a cell
-    that isn't divided is its own parent. Only equal points stay together in larger cells.
+    (``parent``, ``cell``, ``n``, the box ``low`` to ``high`` of its points, and whether the
+    next level has it ``divided``); a cell that isn't divided is its own parent there. Only
+    equal points stay together in larger cells.
     """
     placed, levels = stored(points.withColumn("cell", F.lit(ROOT)).withColumn("parent", F.lit(ROOT)), "cells"), []
     cuts = None
     while True:
         edge = lambda of: F.array(*(of(F.get("at", F.lit(i))) for i in range(dims)))
-        cells = stored(placed.groupBy("parent", "cell").agg(F.count("*").alias("n"), edge(F.min).alias("low"), edge(F.max).alias("high")), "cells")
-        levels.append((cuts, cells))
         widths = F.zip_with("high", "low", lambda b, a: b - a)
-        full = cells.where((F.col("n") > cell_points) & (F.array_max(widths) > 0))
-        full = full.select(F.col("cell").alias("full"), "low", "high", (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("axis"))
+        cells = placed.groupBy("parent", "cell").agg(F.count("*").alias("n"), edge(F.min).alias("low"), edge(F.max).alias("high"))
+        cells = stored(cells.withColumn("divided", (F.col("n") > cell_points) & (F.array_max(widths) > 0)), "cells")
+        levels.append((cuts, cells))
+        full = cells.where("divided").select(F.col("cell").alias("full"), "low", "high", (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("axis"))
         if not full.head(1):
             return placed, levels
         along = placed.join(full, F.col("cell") == F.col("full")).withColumn("x", F.get("at", F.col("axis")))
@@ -67,6 +69,25 @@ def bounded_cells(points: DataFrame, dims: int, cell_points: int = CELL_POINTS)
         placed = stored(_place(placed, cuts), "cells")
 
 
+def _reached(asked: DataFrame, levels: list[tuple[DataFrame, DataFrame]], dims: int, beyond: Column, within: Column) -> DataFrame:
+    """The rows of ``asked`` with each undivided ``cell`` whose box is farther than ``beyond``, but ``within`` reach.
+
+    Each level is stored by itself: joined in one stage, their conditions grow too large
+    to be compiled. Its rows are dealt out anew, because a few crowded places may be what
+    most queries reach. Only divided cells go on to the next level.
+    """
+    tasks, columns = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), asked.columns
+    above, found = asked.withColumn("cell", F.lit(ROOT)), None
+    for _, cells in levels[1:] or levels:
+        boxes = cells.select("parent", F.col("cell").alias("box"), "low", "high", "divided")
+        near = _box_distance(F.col("at"), F.col("low"), F.col("high"), dims)
+        close = above.join(boxes, F.col("cell") == F.col("parent")).withColumn("near", near).where((F.col("near") <= within) & (F.col("divided") | (F.col("near") > beyond)))
+        close = stored(close.select(*columns, F.col("box").alias("cell"), "divided").repartition(tasks, columns[0], "cell"), "neighbours")
+        ends, above = close.where("not divided").drop("divided"), close.where("divided").drop("divided")
+        found = ends if found is None else found.unionByName(ends)
+    return found
+
+
 def knn(queries: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: int, exclude_self: bool = False, extra: Sequence[str] = (), cell_points: int = CELL_POINTS) -> DataFrame:
     """The ``k`` nearest references of every query (Euclidean over ``dims``), ties by smaller key.
 
@@ -93,26 +114,22 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, dims: Sequence[str], k: i
     nearest = F.get(F.array_sort(F.transform("points", lambda p: apart(p, F.col("at")))), F.lit(least - 1))
     asked = asked.join(points, F.col("cell") == F.col("own")).select(f"q_{key}", "at", (F.least("reach", nearest) * (1 + 1e-9)).alias("reach"))
 
-    # Each level is stored by itself: joined in one stage, their conditions grow too large to be compiled.
-    # Its rows are dealt out anew, because a few crowded places may be what most queries reach.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reached = stored(asked.withColumn("cell", F.lit(ROOT)).withColumn("near", F.lit(0.0)), "neighbours")
-    for _, cells in levels:
-        boxes = cells.select("parent", F.col("cell").alias("box"), "low", "high")
-        close = reached.join(boxes, F.col("cell") == F.col("parent")).withColumn("near", _box_distance(F.col("at"), F.col("low"), F.col("high"), n))
-        close = close.where(F.col("near") <= F.col("reach")).select(f"q_{key}", "at", "reach", "near", F.col("box").alias("cell"))
-        reached = stored(close.repartition(tasks, f"q_{key}", "cell"), "neighbours")
-    found = placed.withColumnRenamed("at", "there").withColumnRenamed("cell", "box").drop("parent")
+    asked = stored(asked, "neighbours")
+    there = placed.withColumnRenamed("at", "there").withColumnRenamed("cell", "box").drop("parent")
     order = Window.partitionBy(f"q_{key}").orderBy("dist", f"r_{key}")
+    columns = [f"q_{key}", f"r_{key}", "dist", *(f"r_{e}" for e in extra)]
 
     def nearest_in(cells: DataFrame) -> DataFrame:
-        pairs = cells.join(found, F.col("cell") == F.col("box")).withColumn("dist", apart(F.col("at"), F.col("there"))).where(F.col("dist") <= F.col("reach"))
-        if exclude_self:
-            pairs = pairs.where(F.col(f"q_{key}") != F.col(f"r_{key}"))
-        return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        pairs = cells.join(there, F.col("cell") == F.col("box")).withColumn("dist", apart(F.col("at"), F.col("there"))).where(F.col("dist") <= F.col("reach"))
+        return best(pairs.where(F.col(f"q_{key}") != F.col(f"r_{key}")) if exclude_self else pairs)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return pairs.select(*columns).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     # The closer cells mostly have the neighbours; what they have rules out most others.
-    closer = nearest_in(reached.where(F.col("near") <= F.col("reach") / 3))
+    close = F.col("reach") / 3
+    closer = stored(nearest_in(_reached(asked, levels, n, F.lit(-1.0), close)), "neighbours")
     limits = closer.where(F.col("rank") == k).select(F.col(f"q_{key}").alias("of"), (F.col("dist") * (1 + 1e-9)).alias("limit"))
-    limited = reached.join(stored(limits, "neighbours"), F.col(f"q_{key}") == F.col("of"), "left").withColumn("reach", F.least("reach", "limit"))
-    return nearest_in(limited.where(F.col("near") <= F.col("reach"))).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))
+    limited = asked.withColumn("seen", close).join(limits, F.col(f"q_{key}") == F.col("of"), "left").withColumn("reach", F.least("reach", "limit")).drop("of", "limit")
+    farther = nearest_in(_reached(limited.where("reach > seen"), levels, n, F.col("seen"), F.col("reach")))
+    return best(closer.unionByName(farther)).select(f"q_{key}", f"r_{key}", "dist", "rank", *(f"r_{e}" for e in extra))

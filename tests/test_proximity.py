@@ -188,6 +188,25 @@ def test_neighbours_of_uneven_points(spark, kind, same):
     assert [got[i] for i in range(len(queries))] == _nearest(queries, points, 5, same)
 
 
+def test_search_stores_few_cells_a_query(spark, monkeypatch):
+    from lodestar.models import neighbors
+
+    kept, store = [], neighbors.stored
+
+    def counted(df, job):
+        kept.append((job, (out := store(df, job)).count()))
+        return out
+
+    monkeypatch.setattr(neighbors, "stored", counted)
+    x = np.random.default_rng(9).normal(size=(3000, 4))
+    names = [f"x{i}" for i in range(4)]
+    points = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(id=range(len(x))))
+    found = knn(points.where("id % 10 = 0"), points, "id", names, 5, cell_points=16).toPandas()
+    got = found.sort_values(["q_id", "rank"]).groupby("q_id").r_id.apply(list)
+    assert got.tolist() == _nearest(x[::10], x, 5, False)
+    assert sum(n for job, n in kept if job == "neighbours") < 100 * len(x[::10])
+
+
 def test_cells_stay_small_and_keep_all_points(spark):
     random = np.random.default_rng(8)
     x = np.concatenate([random.pareto(0.6, (3000, 2)), np.full((50, 2), 1.0)])
