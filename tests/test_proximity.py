@@ -231,6 +231,22 @@ def test_dbscan_hot_location(spark):
     assert got[1002] == (-1, "noise") and got[2000] == (-1, "noise")
 
 
+def test_dbscan_sends_no_table_through_the_driver(spark):
+    from lodestar.models.clustering import dbscan
+
+    # Made-up points: a crowded line that goes on sparsely, and a point far off.
+    x = [i / 100 for i in range(200)] + [2 + i / 10 for i in range(20)] + [9.0]
+    points = spark.createDataFrame([(i, v, 0.0) for i, v in enumerate(x)], "id long, x double, y double")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        got = [(r["cluster"], r["kind"]) for r in dbscan(points, "id", ["x", "y"], 0.35, 5).orderBy("id").collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert got == [(0, "core")] * 219 + [(0, "border"), (-1, "noise")]
+
+
 @pytest.mark.parametrize("dims", [1, 2, 3])
 def test_crowded_cells_match_plain_search(spark, dims):
     from lodestar.models.clustering import dbscan
