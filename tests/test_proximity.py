@@ -247,6 +247,17 @@ def test_dbscan_sends_no_table_through_the_driver(spark):
     assert got == [(0, "core")] * 219 + [(0, "border"), (-1, "noise")]
 
 
+def test_labels_keep_their_true_size_over_many_rounds(spark):
+    from lodestar.models.clustering import _smallest_labels
+
+    nodes = spark.range(40)
+    links = spark.createDataFrame([x for i in range(39) for x in ((i, i + 1), (i + 1, i))], "a long, b long")
+    labels = _smallest_labels(nodes, links)
+    assert sorted(map(tuple, labels.collect())) == [(i, 0) for i in range(40)]
+    # The optimizer's estimate, in bytes: products of earlier estimates would have hundreds of digits.
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+
+
 @pytest.mark.parametrize("dims", [1, 2, 3])
 def test_crowded_cells_match_plain_search(spark, dims):
     from lodestar.models.clustering import dbscan
